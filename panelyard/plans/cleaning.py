@@ -14,6 +14,7 @@ from panelyard.operators.normalize import (
 from panelyard.operators.profile import strata_spread as spread_of_strata
 from panelyard.operators.union import stack_by_name
 from panelyard.plans.inputs import Warehouse
+from panelyard.plans.sql_text import number as _num, real as _real, strip as _strip, upper as _upper, year as _year
 
 
 def coerce_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +76,72 @@ def strata_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     base = resolve_by_position(facts, picked, keep=("Dim1", "Dim2"))
     rows = clean_observations(base, extra=("Dim1", "Dim2"))
     return spread_of_strata(rows)
+
+
+# -- reference SQL (DuckDB dialect) over the same tables ----------------------
+
+
+COERCE_VALUES_SQL = f"""
+SELECT fact_id, {_year('TimeDim')} AS year, {_num('Value')} AS value,
+       (TimeDim IS NOT NULL AND {_year('TimeDim')} IS NOT NULL) AS year_ok,
+       (Value IS NOT NULL AND {_num('Value')} IS NOT NULL) AS value_ok
+FROM gho_facts
+"""
+
+NORMALIZE_GHO_FACTS_SQL = f"""
+SELECT country, year, indicator, avg(value) AS value FROM (
+  SELECT {_upper(_strip('SpatialDim'))} AS country, {_year('TimeDim')} AS year,
+         {_strip('IndicatorCode')} AS indicator, {_real('NumericValue')} AS value
+  FROM gho_facts) t
+WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL AND value IS NOT NULL
+GROUP BY country, year, indicator
+ORDER BY indicator, country, year
+"""
+
+NORMALIZE_WDI_RECORDS_SQL = f"""
+SELECT country, year, indicator, avg(value) AS value FROM (
+  SELECT {_upper(_strip('countryiso3code'))} AS country, {_year('date')} AS year,
+         {_strip('indicator_value')} AS indicator, {_real('value')} AS value
+  FROM wdi_records) t
+WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL AND value IS NOT NULL
+GROUP BY country, year, indicator
+"""
+
+NORMALIZE_SDMX_ROWS_SQL = f"""
+SELECT country, year, indicator, avg(value) AS value FROM (
+  SELECT {_upper(_strip('LOCATION'))} AS country, {_year('TIME_PERIOD')} AS year,
+         {_strip('INDICATOR')} AS indicator, {_num('OBS_VALUE')} AS value
+  FROM sdmx_rows) t
+WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL
+GROUP BY country, year, indicator
+"""
+
+STACK_EXTRACTS_SQL = f"""
+SELECT country, year, indicator, value, 'who' AS source FROM ({NORMALIZE_GHO_FACTS_SQL}) a
+UNION ALL
+SELECT country, year, indicator, value, 'worldbank' AS source FROM ({NORMALIZE_WDI_RECORDS_SQL}) b
+UNION ALL
+SELECT country, year, indicator, value, 'sdmx' AS source FROM ({NORMALIZE_SDMX_ROWS_SQL}) c
+"""
+
+DUPLICATE_MEAN_SQL = f"""
+SELECT countryiso3code, date, indicator_id, count(*) AS n, count({_real('value')}) AS "values",
+       avg({_real('value')}) AS value
+FROM wdi_records GROUP BY countryiso3code, date, indicator_id
+"""
+
+YEAR_WINDOW_SQL = """
+SELECT country, year, indicator, value, load_ts, source FROM staged_obs WHERE year >= 1990
+"""
+
+STRATA_SPREAD_SQL = f"""
+SELECT country, year, indicator,
+       count(DISTINCT CASE WHEN Dim1 IS NOT NULL AND Dim2 IS NOT NULL THEN Dim1 || chr(0) || Dim2 END) AS strata,
+       count(*) AS rows, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM (
+  SELECT {_upper(_strip('SpatialDim'))} AS country, {_year('TimeDim')} AS year,
+         {_strip('IndicatorCode')} AS indicator, {_real('NumericValue')} AS value, Dim1, Dim2
+  FROM gho_facts) t
+WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL AND value IS NOT NULL
+GROUP BY country, year, indicator
+"""

@@ -28,6 +28,7 @@ from panelyard.plans.inputs import Warehouse
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import LONG_MART
 from panelyard.session import fresh_dir, utc_now
+from panelyard.plans.sql_text import upper as _upper
 
 LONG_COLUMNS = [f.name for f in LONG_MART.fields]
 
@@ -130,3 +131,36 @@ def wide_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of the listed measures each country and year has."""
     long, dim, measures = _wide_inputs(spark, base_dir)
     return completeness(wide_by_conditional_max(join_dimension(long, dim), measures), measures)
+
+
+# -- reference SQL (DuckDB dialect) over the same tables ----------------------
+
+
+# The twelve measures the stored indicator catalog lists, in wide_position order.
+CATALOG_WIDE_MEASURES = (
+    "population_count", "life_expectancy", "diabetes_agestd", "gdp_per_person_usd",
+    "current_health_spend_gdp", "health_spend_per_person_usd", "pharma_spend_total",
+    "pharma_spend_per_person_usd_ppp", "hospital_spend_total", "prevention_spend_total",
+    "adult_obesity", "adult_overweight",
+)
+
+BUILD_COUNTRY_DIMENSION_SQL = f"""
+SELECT iso3, max({_upper('country_name')}) AS country_name FROM country_list WHERE iso3 IS NOT NULL GROUP BY iso3
+"""
+
+_MEASURE_COLUMNS = ",\n  ".join(f"max(m.value) FILTER (WHERE m.indicator = '{x}') AS {x}" for x in CATALOG_WIDE_MEASURES)
+
+BUILD_WIDE_MART_SQL = f"""
+SELECT d.iso3, d.country_name, CAST(m.year AS INTEGER) AS year,
+  {_MEASURE_COLUMNS}
+FROM mart_rows m JOIN ({BUILD_COUNTRY_DIMENSION_SQL}) d ON m.country = d.country_name
+GROUP BY d.iso3, d.country_name, m.year
+ORDER BY d.iso3, year
+"""
+
+WIDE_PIVOT_VALUES_SQL = BUILD_WIDE_MART_SQL
+
+WIDE_COMPLETENESS_SQL = f"""
+SELECT iso3, year, CAST({' + '.join(f'(CASE WHEN {x} IS NOT NULL THEN 1 ELSE 0 END)' for x in CATALOG_WIDE_MEASURES)} AS INTEGER) AS filled
+FROM ({BUILD_WIDE_MART_SQL}) w
+"""

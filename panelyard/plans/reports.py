@@ -59,3 +59,62 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_sample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable sample of up to ten distinct long-mart rows."""
     return repeatable_sample(Warehouse(spark, base_dir).table("mart_rows"), 10, seed)
+
+
+# -- reference SQL (DuckDB dialect) over the same tables ----------------------
+
+RUN_LOG_LATEST_SQL = """
+SELECT step_id,
+  first(run_id ORDER BY event_ts DESC, event_id DESC) AS run_id,
+  first(step ORDER BY event_ts DESC, event_id DESC) AS step,
+  first(event_ts ORDER BY event_ts, event_id) FILTER (WHERE kind = 'start') AS start_ts,
+  first(event_ts ORDER BY event_ts DESC, event_id DESC) FILTER (WHERE kind = 'end') AS end_ts,
+  first(status ORDER BY event_ts DESC, event_id DESC) FILTER (WHERE kind = 'end') AS status,
+  first(rows_in ORDER BY event_ts, event_id) FILTER (WHERE kind = 'start') AS rows_in,
+  first(rows_out ORDER BY event_ts DESC, event_id DESC) FILTER (WHERE kind IN ('end', 'rows_out')) AS rows_out,
+  first(error_msg ORDER BY event_ts DESC, event_id DESC) FILTER (WHERE kind = 'end') AS error_msg
+FROM step_events GROUP BY step_id
+"""
+
+STOPPED_RUNS_SQL = f"""
+WITH log AS ({RUN_LOG_LATEST_SQL})
+SELECT run_id,
+  first(step ORDER BY start_ts DESC NULLS LAST, step_id DESC) FILTER (WHERE status = 'OK') AS last_ok_step,
+  first(step ORDER BY start_ts NULLS FIRST, step_id) FILTER (WHERE status IS NULL OR status <> 'OK') AS redo_step,
+  coalesce(first(status ORDER BY start_ts NULLS FIRST, step_id)
+           FILTER (WHERE status IS NULL OR status <> 'OK') = 'ERROR', false) AS failed
+FROM log GROUP BY run_id
+HAVING count(*) FILTER (WHERE status IS NULL OR status <> 'OK') > 0
+"""
+
+STEP_DURATIONS_SQL = f"""
+WITH log AS ({RUN_LOG_LATEST_SQL}),
+d AS (SELECT step, status, (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS s FROM log)
+SELECT step, count(*) FILTER (WHERE status = 'OK') AS runs,
+  sum(s) FILTER (WHERE status = 'OK') AS total_s, min(s) FILTER (WHERE status = 'OK') AS min_s,
+  max(s) FILTER (WHERE status = 'OK') AS max_s, avg(s) FILTER (WHERE status = 'OK') AS mean_s,
+  count(*) FILTER (WHERE status = 'ERROR') AS failures
+FROM d GROUP BY step HAVING count(*) FILTER (WHERE status = 'OK') > 0
+"""
+
+TABLE_COUNTS_SQL = """
+WITH c AS (
+  SELECT 'staged_obs_who' AS table_name, (SELECT count(*) FROM staged_obs WHERE source = 'who') AS rows
+  UNION ALL SELECT 'staged_obs_worldbank', (SELECT count(*) FROM staged_obs WHERE source = 'worldbank')
+  UNION ALL SELECT 'staged_obs_sdmx', (SELECT count(*) FROM staged_obs WHERE source = 'sdmx')
+  UNION ALL SELECT 'mart_rows', (SELECT count(*) FROM mart_rows)
+  UNION ALL SELECT 'country_list', (SELECT count(*) FROM country_list))
+SELECT table_name, rows FROM c UNION ALL SELECT 'total', sum(rows) FROM c
+"""
+
+COVERAGE_PROFILE_SQL = """
+SELECT source, indicator, count(*) AS rows, count(DISTINCT country) AS countries, count(DISTINCT year) AS years,
+       min(year) AS first_year, max(year) AS last_year
+FROM staged_obs GROUP BY source, indicator
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT 'indicator' AS kind, indicator AS value FROM mart_rows WHERE indicator IS NOT NULL
+UNION
+SELECT DISTINCT 'country', country FROM mart_rows WHERE country IS NOT NULL
+"""

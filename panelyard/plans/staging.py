@@ -66,3 +66,71 @@ def staging_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = upsert_staging(wh.staged("sdmx"), batch, utc_now())
     store = SnapshotStore(spark, fresh_dir(spark, "staging_upsert"))
     return write_staging(store, "sdmx", merged)
+
+
+# -- reference SQL (DuckDB dialect) over the same tables ----------------------
+
+_RANK = "CASE source WHEN 'sdmx' THEN 0 WHEN 'worldbank' THEN 1 WHEN 'who' THEN 2 ELSE 3 END"
+
+TAGGED_SOURCE_UNION_SQL = """
+SELECT country, year, indicator, value, source FROM staged_obs WHERE source IN ('who', 'worldbank', 'sdmx')
+"""
+
+SOURCE_PRIORITY_SQL = f"""
+SELECT country, year, indicator, value, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, year, indicator ORDER BY {_RANK}, source) AS rn
+  FROM staged_obs WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL) t
+WHERE rn = 1
+"""
+
+SOURCE_DISAGREEMENT_SQL = f"""
+WITH k AS (
+  SELECT country, year, indicator,
+         count(DISTINCT CASE WHEN value IS NOT NULL THEN source END) AS sources,
+         min(value) AS min_value, max(value) AS max_value
+  FROM staged_obs WHERE country IS NOT NULL AND year IS NOT NULL AND indicator IS NOT NULL
+  GROUP BY country, year, indicator)
+SELECT k.country, k.year, k.indicator, k.sources, k.min_value, k.max_value,
+       k.max_value - k.min_value AS spread, p.source AS winner
+FROM k JOIN ({SOURCE_PRIORITY_SQL}) p USING (country, year, indicator)
+WHERE k.sources >= 2
+"""
+
+LATEST_REVISION_SQL = """
+WITH r AS (SELECT * FROM wdi_records WHERE countryiso3code IS NOT NULL AND countryiso3code <> ''),
+top AS (
+  SELECT * FROM (
+    SELECT countryiso3code, date, indicator_id, value, fetched_at,
+           row_number() OVER (PARTITION BY countryiso3code, date, indicator_id
+                              ORDER BY fetched_at DESC, value DESC NULLS LAST) AS rn
+    FROM r) t WHERE rn = 1),
+cnt AS (
+  SELECT countryiso3code, date, indicator_id, count(DISTINCT value) AS versions, count(DISTINCT run_id) AS runs
+  FROM r GROUP BY countryiso3code, date, indicator_id)
+SELECT t.countryiso3code, t.date, t.indicator_id, t.value, t.fetched_at, c.versions, c.runs
+FROM top t JOIN cnt c
+  ON t.countryiso3code = c.countryiso3code AND t.date IS NOT DISTINCT FROM c.date
+ AND t.indicator_id IS NOT DISTINCT FROM c.indicator_id
+"""
+
+
+def _violations_sql(table: str, key: list[str], required: list[str], lengths: dict[str, int]) -> str:
+    kt = "concat_ws('|', " + ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in key) + ")"
+    keys = ", ".join(key)
+    nulls = " OR ".join(f"{c} IS NULL" for c in key + required)
+    parts = [
+        f"SELECT '{table}' AS \"table\", 'duplicate_key' AS rule, {kt} AS key, count(*) AS rows "
+        f"FROM {table} GROUP BY {keys} HAVING count(*) > 1",
+        f"SELECT '{table}', 'null_column', {kt}, count(*) FROM {table} WHERE {nulls} GROUP BY {kt}",
+    ]
+    for c, n in lengths.items():
+        parts.append(f"SELECT '{table}', 'bad_length', {kt}, count(*) FROM {table} "
+                     f"WHERE {c} IS NULL OR length({c}) <> {n} GROUP BY {kt}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_CHECK_SQL = "\nUNION ALL\n".join([
+    _violations_sql("staged_obs", ["source", "country", "year", "indicator"], [], {}),
+    _violations_sql("mart_rows", ["country", "year", "indicator"], ["source"], {}),
+    _violations_sql("country_list", ["iso3"], [], {"iso3": 3}),
+])
