@@ -60,8 +60,23 @@ class SnapshotStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.table_dir(name)}/{version}")
 
+    def current_tag(self, name: str) -> str | None:
+        """The tag committed with the current version (for example the writing run's id)."""
+        version = self.current_version(name)
+        if version is None:
+            return None
+        return self.tag_of(name, version)
+
+    def tag_of(self, name: str, version: str) -> str | None:
+        """The tag committed with ``version`` of table ``name``."""
+        p, fs = self._fs(f"{self.table_dir(name)}/_tags/{version}")
+        if not fs.exists(p):
+            return None
+        names = [str(x.getPath().getName()) for x in fs.listStatus(p)]
+        return names[0] if names else None
+
     def write(self, name: str, df: DataFrame, *, key: Sequence[str] | None = None, required: Sequence[str] = (),
-              lengths: dict[str, int] | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+              lengths: dict[str, int] | None = None, partition_by: Sequence[str] = (), tag: str | None = None) -> DataFrame:
         """Write ``df`` as a new version, check it, then commit it; returns the committed rows."""
         version = new_run_id()
         path = f"{self.table_dir(name)}/{version}"
@@ -74,10 +89,18 @@ class SnapshotStore:
             violations = check_table(snap, name, key, required, lengths)
             if has_violations(violations):
                 raise ConstraintViolation(f"{name} snapshot {version} breaks its constraints; not committed")
-        self._commit(name, version)
+        self._commit(name, version, tag)
         return snap
 
-    def _commit(self, name: str, version: str) -> None:
-        p, fs = self._fs(f"{self.table_dir(name)}/_commits/{version}")
-        out = fs.create(p, False)
-        out.close()
+    def commit_external(self, name: str, version: str, tag: str | None = None) -> None:
+        """Commit a version whose data a caller wrote elsewhere (for example a landed batch)."""
+        self._commit(name, version, tag)
+
+    def _touch(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.create(p, False).close()
+
+    def _commit(self, name: str, version: str, tag: str | None = None) -> None:
+        if tag:
+            self._touch(f"{self.table_dir(name)}/_tags/{version}/{tag}")
+        self._touch(f"{self.table_dir(name)}/_commits/{version}")

@@ -31,3 +31,19 @@ def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame |
     if not path_exists(spark, table_path(base_dir, name)):
         return None
     return read_table(spark, base_dir, name)
+
+
+def stream_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A path a file stream source can watch for table ``name``.
+
+    A folder table is watched as is. A single-file table is matched through a
+    glob of its own name (a file stream source watches folders, and a glob
+    lets it treat the one file as the folder's content).
+    """
+    path = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return f"{base_dir.rstrip('/')}/{name}.[p]arquet"
