@@ -124,3 +124,15 @@ def publish_wide_jdbc(spark: SparkSession, base_dir: str, url: str | None = None
     back = jdbc.read_table(spark, url, "country_year_wide", driver=driver, partition_column="year",
                            schema=wide_schema(measures))
     return back.orderBy("iso3", "year")
+
+
+def read_marts_jdbc(spark: SparkSession, url: str, long_table: str = "country_year_indicators",
+                    dim_table: str = "dim_country", driver: str | None = None,
+                    slices: int = 8) -> tuple[DataFrame, DataFrame]:
+    """The long mart (in parallel slices by year) and the dimension, read over JDBC."""
+    from panelyard.schemas import DIMENSION, LONG_MART
+
+    long = jdbc.read_table(spark, url, long_table, driver=driver, partition_column="year",
+                           num_partitions=slices, schema=LONG_MART)
+    dim = jdbc.read_table(spark, url, dim_table, driver=driver, schema=DIMENSION)
+    return long, dim
