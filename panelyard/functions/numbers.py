@@ -8,6 +8,10 @@ NaN never survives: it would poison means and maxima.
 
 A year is such a number whose fraction is zero (``"2019.0"`` gives 2019);
 ``"2019.5"``, ``"2019-Q3"`` and ``"2019-2020"`` give null.
+
+Each parse is a character trim, one regular expression and a cast, so an
+optimizer that copies the expression into a pushed-down filter copies
+little work.
 """
 
 from __future__ import annotations
@@ -16,29 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelyard.functions.text import EDGE_SPACE, strip_edges
+from panelyard.functions.text import strip_edges
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
-WHOLE_YEAR_PATTERN = r"(?U)^" + EDGE_SPACE + r"*[+-]?[0-9]+" + EDGE_SPACE + r"*$"
+NUMBER_CORE = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+# A whole stripped text that is a number: group 1 is the number.
+LENIENT_NUMBER_PATTERN = r"^(" + NUMBER_CORE + r")$"
+WHOLE_YEAR_PATTERN = r"^[+-]?[0-9]+$"
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def lenient_number(c: Column) -> Column:
     """Parse text as a double; null when it is not a number (NaN included)."""
-    s = strip_edges(c)
-    parsed = (
-        F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-        .when(s.rlike(INFINITY_PATTERN),
-              F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
-    return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
+    return F.regexp_extract(strip_edges(c), LENIENT_NUMBER_PATTERN, 1).try_cast("double")
 
 
 def _year_from_double(d: Column) -> Column:
-    ok = d.isNotNull() & (F.abs(d) < F.lit(2147483648.0)) & (d == F.floor(d))
-    return F.when(ok, d.cast("int"))
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def lenient_year(c: Column) -> Column:
@@ -48,7 +46,7 @@ def lenient_year(c: Column) -> Column:
 
 def is_whole_year_text(c: Column) -> Column:
     """True when the text is an integer (what ``int()`` accepts for a period)."""
-    return c.rlike(WHOLE_YEAR_PATTERN)
+    return strip_edges(c).rlike(WHOLE_YEAR_PATTERN)
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -61,7 +59,7 @@ def as_value(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(dt, _NUMERIC):
         d = c.cast("double")
-        return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+        return F.when(~F.isnan(d), d)
     return lenient_number(c.cast("string"))
 
 
@@ -73,5 +71,5 @@ def as_year(df: DataFrame, name: str) -> Column:
         return c.cast("int")
     if isinstance(dt, _NUMERIC):
         d = c.cast("double")
-        return _year_from_double(F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d))
+        return _year_from_double(F.when(~F.isnan(d), d))
     return lenient_year(c.cast("string"))

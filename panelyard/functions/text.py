@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace removed from the edges of keys: every Unicode white-space
-# character plus the four separator controls U+001C..U+001F, which
-# Python's str.strip() also treats as whitespace.
+# Whitespace removed from the edges of keys: the characters Python's
+# str.isspace() accepts -- tab, line feed, vertical tab, form feed, carriage
+# return, the separators U+001C..U+001F, space, U+0085, no-break space,
+# U+1680, U+2000..U+200A, line and paragraph separators, U+202F, U+205F
+# and U+3000.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 EDGE_SPACE = r"[\s\x1c-\x1f]"
-EDGE_SPACE_PATTERN = r"(?U)^" + EDGE_SPACE + r"+|" + EDGE_SPACE + r"+$"
 
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(c.cast("string"), EDGE_SPACE_PATTERN, "")
+    return F.btrim(c.cast("string"), F.lit(EDGE_SPACE_CHARS))
 
 
 def country_key(c: Column) -> Column:

@@ -10,6 +10,7 @@ The fold is one aggregation per ``step_id``, independent of arrival order.
 from __future__ import annotations
 
 import itertools
+import json
 import time
 import traceback
 from contextlib import contextmanager
@@ -92,21 +93,40 @@ class StepHandle:
 
 
 class RunLog:
-    """Append-only step events under ``<root>/run_log`` for one run id."""
+    """Append-only step events under ``<root>/run_log`` for one run id.
+
+    Each event is one small JSON file written straight to the shared file
+    system (no Spark job per event); the log is read back as a table with
+    the step-event schema.
+    """
 
     def __init__(self, spark: SparkSession, root: str, run_id: int | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/run_log"
         self.run_id = run_id if run_id is not None else _new_id()
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _emit(self, step_id: int, step: str, kind: str, status=None, rows_in=None, rows_out=None, error_msg=None):
         now = utc_now()
-        row = (_new_id(), step_id, self.run_id, step, kind, now, status,
-               None if rows_in is None else int(rows_in), None if rows_out is None else int(rows_out), error_msg, now)
-        self.spark.createDataFrame([row], STEP_EVENTS).coalesce(1).write.mode("append").parquet(self.path)
+        event_id = _new_id()
+        record = {
+            "event_id": event_id, "step_id": step_id, "run_id": self.run_id, "step": step, "kind": kind,
+            "event_ts": now.isoformat() + "Z", "status": status,
+            "rows_in": None if rows_in is None else int(rows_in),
+            "rows_out": None if rows_out is None else int(rows_out),
+            "error_msg": error_msg, "arrived_at": now.isoformat() + "Z",
+        }
+        p = self._Path(f"{self.path}/{event_id}.json")
+        out = p.getFileSystem(self._conf).create(p, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
 
     def events(self) -> DataFrame:
-        return self.spark.read.schema(STEP_EVENTS).parquet(self.path)
+        return self.spark.read.schema(STEP_EVENTS).json(self.path)
 
     def latest(self) -> DataFrame:
         return fold_events(self.events())

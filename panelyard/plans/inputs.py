@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelyard.sources.payloads import spread
 from panelyard.sources.tables import read_optional, read_table
 
 
@@ -33,7 +34,7 @@ class Warehouse:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self.table("api_payloads")
+        return spread(self.table("api_payloads"))
 
     def staged(self, source: str) -> DataFrame:
         """Stored staging rows of one source, in the staging schema."""

@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from panelyard.operators.joins import bounded_broadcast
 
 
+def spread(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread responses over at least ``min_partitions`` tasks before decoding.
+
+    Decoding is dominated by JSON parsing, one response per row. A payload
+    table stored in few large row groups would otherwise be parsed by a
+    couple of tasks; a round-robin repartition is added only when the scan
+    has fewer partitions than the cluster can run at once.
+    """
+    n = min_partitions or payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(n) if payloads.rdd.getNumPartitions() < n else payloads
+
+
 def ok_responses(payloads: DataFrame) -> DataFrame:
     """Responses with HTTP status 200."""
     return payloads.where(F.col("status") == F.lit(200))
