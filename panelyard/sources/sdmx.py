@@ -10,11 +10,13 @@ Decoding is built-in expressions only: ``from_json`` to typed structs,
 code lists. One response is parsed by one task; parallelism comes from many
 responses.
 
-A key is valid when it has one part per dimension and every part is a
-non-negative integer inside its code list; other keys, keys whose first value
-is null and keys of unlisted areas are skipped. A response in which a kept
-row has a period that is not a whole year (``2019-Q3``) or a value that is
-not a number is unusable as a whole.
+The decoders resolve the area and time indexes -- each must be a
+non-negative integer inside its code list, else the key is skipped -- and
+skip keys whose first value is null and keys of unlisted areas. A label
+index that is out of range gives a missing label (``unknown`` or
+``ptr_other``). A response in which a kept row has a period that is not a
+whole year (``2019-Q3``) or a value that is not a number is unusable as a
+whole. ``flatten_cubes`` reports every key, valid when every index is.
 """
 
 from __future__ import annotations
@@ -107,12 +109,6 @@ def explode_observations(cubes: DataFrame, carry: Sequence[str], keep: Sequence[
                        F.get(F.col("_vals"), 0).alias("value_text"), valid.alias("valid"))
 
 
-def code_at(dims: Column, parts: Column, pos: Column) -> Column:
-    """Code of dimension ``pos`` for a valid key (null if ``pos`` < 0)."""
-    d = F.get(dims, pos)
-    return F.when(pos >= 0, F.get(d.getField("values"), F.get(parts, pos).try_cast("int")).getField("id"))
-
-
 def flatten_cubes(payloads: DataFrame) -> DataFrame:
     """``payload_id, obs_key, codes, value, valid`` for every key of parsable SDMX cubes."""
     cubes = parse_cubes(payloads.where(F.col("source") == F.lit("sdmx")), ["payload_id"])
@@ -125,20 +121,48 @@ def flatten_cubes(payloads: DataFrame) -> DataFrame:
                        lenient_number(F.col("value_text")).alias("value"), "valid")
 
 
-def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, label: Column | None,
-               area: Column, time: Column) -> DataFrame:
-    """Valid keys with a value, resolved area, period and label code, for listed areas."""
-    keep = ["_area_pos", "_time_pos"] + (["_label_pos"] if label is not None else [])
-    c = cubes.withColumn("_area_pos", area).withColumn("_time_pos", time)
-    if label is not None:
-        c = c.withColumn("_label_pos", label)
-    c = c.where((F.col("_area_pos") >= 0) & (F.col("_time_pos") >= 0))
-    rows = explode_observations(c, carry, keep).where(F.col("valid") & F.col("value_text").isNotNull())
-    resolved = rows.select(
+def index_ok(dims: Column, dim_pos: Column, part: Column) -> Column:
+    """True when ``part`` is a non-negative integer inside the code list of dimension ``dim_pos``."""
+    values = F.get(dims, dim_pos).getField("values")
+    ok = (dim_pos >= 0) & part.rlike(INDEX_PATTERN) & (part.try_cast("int") < F.size(values))
+    return F.coalesce(ok, F.lit(False))
+
+
+def code_for(dims: Column, dim_pos: Column, part: Column) -> Column:
+    """The code that ``part`` indexes in dimension ``dim_pos`` (null when the index is not valid)."""
+    values = F.get(dims, dim_pos).getField("values")
+    return F.when(index_ok(dims, dim_pos, part), F.get(values, part.try_cast("int")).getField("id"))
+
+
+def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *, area_dim: Column, time_dim: Column,
+               area_part, time_part, label_dim: Column | None = None, label_must_parse: bool = False) -> DataFrame:
+    """Observations with valid area and time indexes and a value, for listed areas.
+
+    ``area_part`` and ``time_part`` pick the key part (a function of the
+    split key) that indexes the area and time dimensions. A label index that
+    is out of range gives a missing label; with ``label_must_parse`` a label
+    index that is not an integer skips the key.
+    """
+    keep = ["_area_dim", "_time_dim"] + (["_label_dim"] if label_dim is not None else [])
+    c = cubes.withColumn("_area_dim", area_dim).withColumn("_time_dim", time_dim)
+    if label_dim is not None:
+        c = c.withColumn("_label_dim", label_dim)
+    c = c.where((F.col("_area_dim") >= 0) & (F.col("_time_dim") >= 0))
+    rows = explode_observations(c, carry, keep).where(F.col("value_text").isNotNull())
+    dims, parts = F.col("dims"), F.col("parts")
+    a_part, t_part = area_part(parts), time_part(parts)
+    cond = index_ok(dims, F.col("_area_dim"), a_part) & index_ok(dims, F.col("_time_dim"), t_part)
+    label = F.lit(None).cast("string")
+    if label_dim is not None:
+        l_part = F.get(parts, F.col("_label_dim"))
+        label = code_for(dims, F.col("_label_dim"), l_part)
+        if label_must_parse:
+            cond = cond & ((F.col("_label_dim") < 0) | F.coalesce(l_part.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False)))
+    resolved = rows.where(cond).select(
         *carry,
-        code_at(F.col("dims"), F.col("parts"), F.col("_area_pos")).alias("area"),
-        code_at(F.col("dims"), F.col("parts"), F.col("_time_pos")).alias("period"),
-        (code_at(F.col("dims"), F.col("parts"), F.col("_label_pos")) if label is not None else F.lit(None).cast("string")).alias("label"),
+        code_for(dims, F.col("_area_dim"), a_part).alias("area"),
+        code_for(dims, F.col("_time_dim"), t_part).alias("period"),
+        label.alias("label"),
         F.col("value_text"),
     )
     kept = allow_list(resolved, "area", countries, name_col="country")
@@ -167,10 +191,10 @@ def health_account_rows(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """
     sha = ok_responses(payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha")))
     cubes = parse_cubes(sha, HA_CARRY)
-    has_both = (dim_position(F.col("dims"), AREA) >= 0) & (dim_position(F.col("dims"), TIME) >= 0)
-    area = F.when(has_both, F.lit(0)).otherwise(-1)
-    time = F.when(has_both, F.size("dims") - 1).otherwise(-1)
-    return _kept_rows(cubes, HA_CARRY, countries, None, area, time)
+    return _kept_rows(cubes, HA_CARRY, countries,
+                      area_dim=dim_position(F.col("dims"), AREA), time_dim=dim_position(F.col("dims"), TIME),
+                      area_part=lambda parts: F.get(parts, 0),
+                      time_part=lambda parts: F.get(parts, F.size(parts) - 1))
 
 
 def response_summary(rows: DataFrame) -> DataFrame:
@@ -300,8 +324,11 @@ def _decode_labelled(payloads: DataFrame, countries: DataFrame, dataset: str) ->
     else:
         label = label_position(F.col("dims"), TAX_RATE_LABELS, prefer_both=True, last=False)
         naming = tax_rate_label
-    rows = _kept_rows(cubes, LABELLED_CARRY, countries, label,
-                      dim_position(F.col("dims"), AREA), dim_position(F.col("dims"), TIME))
+    area, time = dim_position(F.col("dims"), AREA), dim_position(F.col("dims"), TIME)
+    rows = _kept_rows(cubes, LABELLED_CARRY, countries, area_dim=area, time_dim=time,
+                      area_part=lambda parts: F.get(parts, F.col("_area_dim")),
+                      time_part=lambda parts: F.get(parts, F.col("_time_dim")),
+                      label_dim=label, label_must_parse=(dataset == "body_weight"))
     rows = _usable_only(rows)
     return rows.select("payload_id", "run_id", "fetched_at", "country", "year",
                        naming(F.col("label")).alias("indicator"), "value")
