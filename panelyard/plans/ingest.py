@@ -25,7 +25,7 @@ from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import STAGING
 from panelyard.session import fresh_dir, utc_now
 from panelyard.sources.payloads import attach_run_order
-from panelyard.sources.sdmx import decode_body_weight, decode_health_accounts, decode_tax_rate
+from panelyard.sources.sdmx import decode_body_weight, decode_health_accounts, decode_tax_rate, materialized_rows
 from panelyard.sources.who import decode_who
 from panelyard.sources.worldbank import decode_worldbank
 
@@ -57,10 +57,11 @@ def worldbank_observations(payloads: DataFrame, countries: DataFrame, year_min:
 def sdmx_observations(payloads: DataFrame, countries: DataFrame, year_min: int | None = YEAR_MIN) -> DataFrame:
     """Health-account, body-weight and tax-rate rows stacked by name; null values kept."""
     cols = ["run_id", "country", "year", "indicator", "value"]
+    rows = materialized_rows(payloads, countries)
     stacked = stack_by_name([
-        decode_health_accounts(payloads, countries).select(*cols),
-        decode_body_weight(payloads, countries).select(*cols),
-        decode_tax_rate(payloads, countries).select(*cols),
+        decode_health_accounts(payloads, countries, rows).select(*cols),
+        decode_body_weight(payloads, countries, rows).select(*cols),
+        decode_tax_rate(payloads, countries, rows).select(*cols),
     ])
     return _clean(stacked, keep_null_values=True, year_min=year_min)
 

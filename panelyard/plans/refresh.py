@@ -37,10 +37,11 @@ from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import STAGING
 from panelyard.session import fresh_dir, utc_now
 from panelyard.sources import jdbc
-from panelyard.sources.sdmx import candidate_report
+from panelyard.sources.sdmx import (
+    candidate_report, decode_body_weight, decode_health_accounts, decode_tax_rate, observation_rows,
+)
 from panelyard.sources.who import decode_who
 from panelyard.sources.worldbank import decode_worldbank
-from panelyard.sources.sdmx import decode_body_weight, decode_health_accounts, decode_tax_rate
 
 log = logging.getLogger(__name__)
 
@@ -118,10 +119,11 @@ class Refresh:
         elif source == "worldbank":
             rows = decode_worldbank(p, c)
         else:
-            self.store.write("sdmx_candidates", candidate_report(p, c), tag=self.tag)
-            rows = stack_by_name([decode_health_accounts(p, c).select(*EXTRACT_COLUMNS),
-                                  decode_body_weight(p, c).select(*EXTRACT_COLUMNS),
-                                  decode_tax_rate(p, c).select(*EXTRACT_COLUMNS)])
+            kept = self.store.write("sdmx_observations", observation_rows(p, c), tag=self.tag)
+            self.store.write("sdmx_candidates", candidate_report(p, c, kept), tag=self.tag)
+            rows = stack_by_name([decode_health_accounts(p, c, kept).select(*EXTRACT_COLUMNS),
+                                  decode_body_weight(p, c, kept).select(*EXTRACT_COLUMNS),
+                                  decode_tax_rate(p, c, kept).select(*EXTRACT_COLUMNS)])
         return self._write(f"extract_{source}", rows.select(*EXTRACT_COLUMNS))
 
     def transform(self, source: str) -> DataFrame:

@@ -135,7 +135,8 @@ def code_for(dims: Column, dim_pos: Column, part: Column) -> Column:
 
 
 def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *, area_dim: Column, time_dim: Column,
-               area_part, time_part, label_dim: Column | None = None, label_must_parse: bool = False) -> DataFrame:
+               area_part, time_part, label_dim: Column | None = None,
+               label_must_parse: bool | Column = False) -> DataFrame:
     """Observations with valid area and time indexes and a value, for listed areas.
 
     ``area_part`` and ``time_part`` pick the key part (a function of the
@@ -156,8 +157,9 @@ def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *,
     if label_dim is not None:
         l_part = F.get(parts, F.col("_label_dim"))
         label = code_for(dims, F.col("_label_dim"), l_part)
-        if label_must_parse:
-            cond = cond & ((F.col("_label_dim") < 0) | F.coalesce(l_part.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False)))
+        must = label_must_parse if isinstance(label_must_parse, Column) else F.lit(bool(label_must_parse))
+        parses = F.coalesce(l_part.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False))
+        cond = cond & (~must | (F.col("_label_dim") < 0) | parses)
     resolved = rows.where(cond).select(
         *carry,
         code_for(dims, F.col("_area_dim"), a_part).alias("area"),
@@ -178,23 +180,57 @@ def _usable_only(rows: DataFrame, response: str = "payload_id") -> DataFrame:
     return rows.join(bounded_broadcast(bad), on=response, how="left_anti").drop("bad")
 
 
+# -- one pass over every cube --------------------------------------------------
+
+ROW_CARRY = ("payload_id", "run_id", "dataset", "indicator", "candidate_rank", "fetched_at")
+DATASETS = ("sha", "body_weight", "ptr")
+
+
+def observation_rows(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """Kept rows of every parsable 200 SDMX response, all three datasets in one parse.
+
+    Health accounts take the area from the first key part and the time from
+    the last; body-weight and tax-rate cubes take both at the positions of
+    their dimensions and carry their label code. Each row has ``bad`` set
+    when it makes its response unusable.
+    """
+    src = ok_responses(payloads.where((F.col("source") == "sdmx") & F.col("dataset").isin(*DATASETS)))
+    cubes = parse_cubes(src, ROW_CARRY)
+    dims, ds = F.col("dims"), F.col("dataset")
+    label = (
+        F.when(ds == "body_weight", label_position(dims, BODY_WEIGHT_LABELS, prefer_both=False, last=True))
+        .when(ds == "ptr", label_position(dims, TAX_RATE_LABELS, prefer_both=True, last=False))
+        .otherwise(F.lit(-1))
+    )
+    return _kept_rows(
+        cubes, ROW_CARRY, countries,
+        area_dim=dim_position(dims, AREA), time_dim=dim_position(dims, TIME),
+        area_part=lambda parts: F.when(ds == "sha", F.get(parts, 0)).otherwise(F.get(parts, F.col("_area_dim"))),
+        time_part=lambda parts: F.when(ds == "sha", F.get(parts, F.size(parts) - 1)).otherwise(F.get(parts, F.col("_time_dim"))),
+        label_dim=label, label_must_parse=(ds == "body_weight"),
+    )
+
+
+def materialized_rows(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """``observation_rows`` parsed once and checkpointed, for jobs that read them several times."""
+    return observation_rows(payloads, countries).checkpoint()
+
+
 # -- health accounts ---------------------------------------------------------
 
 HA_CARRY = ("payload_id", "run_id", "indicator", "candidate_rank", "fetched_at")
 
 
-def health_account_rows(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def health_account_rows(payloads: DataFrame, countries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Kept rows of every parsable 200 health-account response, with ``bad`` flags.
 
     Area is the first key part and time the last; both dimensions must exist
-    by id.
+    by id. ``rows`` are precomputed ``observation_rows``.
     """
-    sha = ok_responses(payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha")))
-    cubes = parse_cubes(sha, HA_CARRY)
-    return _kept_rows(cubes, HA_CARRY, countries,
-                      area_dim=dim_position(F.col("dims"), AREA), time_dim=dim_position(F.col("dims"), TIME),
-                      area_part=lambda parts: F.get(parts, 0),
-                      time_part=lambda parts: F.get(parts, F.size(parts) - 1))
+    if rows is None:
+        sha = payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha"))
+        rows = observation_rows(sha, countries)
+    return rows.where(F.col("dataset") == "sha").drop("dataset", "label")
 
 
 def response_summary(rows: DataFrame) -> DataFrame:
@@ -210,9 +246,9 @@ def chosen_ranks(summary: DataFrame) -> DataFrame:
         F.min("candidate_rank").alias("chosen_rank"))
 
 
-def decode_health_accounts(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def decode_health_accounts(payloads: DataFrame, countries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Rows of the usable responses at the chosen rank of each run and indicator."""
-    rows = health_account_rows(payloads, countries)
+    rows = health_account_rows(payloads, countries, rows)
     summary = response_summary(rows).checkpoint()
     chosen = chosen_ranks(summary)
     winners = summary.where("usable").join(chosen, on=["run_id", "indicator"]).where(
@@ -221,7 +257,7 @@ def decode_health_accounts(payloads: DataFrame, countries: DataFrame) -> DataFra
     return out.select("payload_id", "run_id", "indicator", "candidate_rank", "country", "year", "value", "fetched_at")
 
 
-def candidate_report(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def candidate_report(payloads: DataFrame, countries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Per run and indicator with a health-account response: which rank won and why others failed.
 
     A rank is usable when one of its responses is usable with rows, else
@@ -229,7 +265,7 @@ def candidate_report(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """
     sha = payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha"))
     parsed = parse_cubes(ok_responses(sha), ["payload_id"]).where("parsed").select("payload_id", F.lit(True).alias("_parsed"))
-    summary = response_summary(health_account_rows(payloads, countries)).select(
+    summary = response_summary(health_account_rows(payloads, countries, rows)).select(
         "payload_id", "rows", "usable")
     resp = (
         sha.select("payload_id", "run_id", "indicator", "candidate_rank")
@@ -292,9 +328,6 @@ def fallback_rounds(payloads: DataFrame, countries: DataFrame) -> tuple[DataFram
 
 # -- body weight and tax rate --------------------------------------------------
 
-LABELLED_CARRY = ("payload_id", "run_id", "fetched_at")
-
-
 def body_weight_label(code: Column) -> Column:
     """Indicator for a body-weight label code."""
     kind = (
@@ -315,33 +348,23 @@ def tax_rate_label(code: Column) -> Column:
     )
 
 
-def _decode_labelled(payloads: DataFrame, countries: DataFrame, dataset: str) -> DataFrame:
-    src = ok_responses(payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == dataset)))
-    cubes = parse_cubes(src, LABELLED_CARRY)
-    if dataset == "body_weight":
-        label = label_position(F.col("dims"), BODY_WEIGHT_LABELS, prefer_both=False, last=True)
-        naming = body_weight_label
-    else:
-        label = label_position(F.col("dims"), TAX_RATE_LABELS, prefer_both=True, last=False)
-        naming = tax_rate_label
-    area, time = dim_position(F.col("dims"), AREA), dim_position(F.col("dims"), TIME)
-    rows = _kept_rows(cubes, LABELLED_CARRY, countries, area_dim=area, time_dim=time,
-                      area_part=lambda parts: F.get(parts, F.col("_area_dim")),
-                      time_part=lambda parts: F.get(parts, F.col("_time_dim")),
-                      label_dim=label, label_must_parse=(dataset == "body_weight"))
-    rows = _usable_only(rows)
-    return rows.select("payload_id", "run_id", "fetched_at", "country", "year",
+def _decode_labelled(payloads: DataFrame, countries: DataFrame, dataset: str, rows: DataFrame | None) -> DataFrame:
+    if rows is None:
+        rows = observation_rows(payloads.where(F.col("dataset") == dataset), countries)
+    naming = body_weight_label if dataset == "body_weight" else tax_rate_label
+    kept = _usable_only(rows.where(F.col("dataset") == dataset))
+    return kept.select("payload_id", "run_id", "fetched_at", "country", "year",
                        naming(F.col("label")).alias("indicator"), "value")
 
 
-def decode_body_weight(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def decode_body_weight(payloads: DataFrame, countries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Measured, self-reported and other obesity-or-overweight series."""
-    return _decode_labelled(payloads, countries, "body_weight")
+    return _decode_labelled(payloads, countries, "body_weight", rows)
 
 
-def decode_tax_rate(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def decode_tax_rate(payloads: DataFrame, countries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """``ptr_aw67``, ``ptr_total`` and ``ptr_other`` series."""
-    return _decode_labelled(payloads, countries, "ptr")
+    return _decode_labelled(payloads, countries, "ptr", rows)
 
 
 def label_dimensions(payloads: DataFrame) -> DataFrame:
