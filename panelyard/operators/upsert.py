@@ -15,13 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyard.catalogs import KEY
+from panelyard.operators.joins import bounded_broadcast
 
 
-def keyed_upsert(stored: DataFrame | None, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Stored rows not in the batch, plus every batch row (columns of the batch)."""
+def keyed_upsert(stored: DataFrame | None, batch: DataFrame, key: Sequence[str] = KEY,
+                 broadcast_batch_keys: bool = False) -> DataFrame:
+    """Stored rows not in the batch, plus every batch row (columns of the batch).
+
+    By default the anti-join shuffles both sides on the key. A caller whose
+    batch is already materialized (a snapshot) can set
+    ``broadcast_batch_keys``: the batch keys are then broadcast when a
+    bounded count proves them small, and the stored table is not shuffled.
+    """
     if stored is None:
         return batch
-    kept = stored.join(batch.select(*key), on=list(key), how="left_anti")
+    keys = batch.select(*key)
+    if broadcast_batch_keys:
+        keys = bounded_broadcast(keys)
+    kept = stored.join(keys, on=list(key), how="left_anti")
     return kept.select(*batch.columns).unionByName(batch)
 
 

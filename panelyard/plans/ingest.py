@@ -73,10 +73,11 @@ def batch_result(obs: DataFrame, payloads: DataFrame, source: str) -> DataFrame:
     return latest_batch_mean(ordered, order=["run_started_at", "run_id"])
 
 
-def upsert_staging(stored: DataFrame | None, latest: DataFrame, load_ts: datetime) -> DataFrame:
+def upsert_staging(stored: DataFrame | None, latest: DataFrame, load_ts: datetime,
+                   materialized_batch: bool = False) -> DataFrame:
     """Stored rows outside the batch plus the batch rows with ``load_ts``."""
     batch = with_load_ts(latest, load_ts).select(*[f.name for f in STAGING.fields])
-    return keyed_upsert(stored, batch, STAGING_KEY)
+    return keyed_upsert(stored, batch, STAGING_KEY, broadcast_batch_keys=materialized_batch)
 
 
 OBSERVATIONS = {"who": who_observations, "worldbank": worldbank_observations, "sdmx": sdmx_observations}

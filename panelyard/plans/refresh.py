@@ -134,11 +134,9 @@ class Refresh:
 
     def load(self, source: str) -> DataFrame:
         batch = self._output(f"transform_{source}")
-        merged = ingest.upsert_staging(self._stored_staging(source), batch, self.load_ts)
-        obs = Observation(f"batch_{source}_{self.tag}")
+        merged = ingest.upsert_staging(self._stored_staging(source), batch, self.load_ts, materialized_batch=True)
         snap = self.store.write(f"staging_{source}", merged, key=list(KEY), tag=self.tag)
         self.rows[f"load_{source}"] = self._rows_of(f"transform_{source}")
-        del obs
         return snap
 
     def dimension(self) -> DataFrame:

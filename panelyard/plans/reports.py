@@ -118,3 +118,81 @@ SELECT DISTINCT 'indicator' AS kind, indicator AS value FROM mart_rows WHERE ind
 UNION
 SELECT DISTINCT 'country', country FROM mart_rows WHERE country IS NOT NULL
 """
+
+
+# -- coverage of the marts ----------------------------------------------------
+
+
+def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country and listed measure of the long mart: observed year span and missing years.
+
+    Rows are long-mart rows with a value that join the dimension; ``missing``
+    counts the years inside ``first_year..last_year`` without a value.
+    """
+    from pyspark.sql import functions as F
+
+    from panelyard.catalogs import wide_measures
+    from panelyard.operators.pivot import join_dimension
+    from panelyard.plans.marts import dimension_rows
+
+    wh = Warehouse(spark, base_dir)
+    measures = wide_measures(wh.catalog)
+    joined = join_dimension(wh.table("mart_rows"), dimension_rows(wh.countries))
+    listed = joined.where(F.col("indicator").isin(*measures) & F.col("value").isNotNull())
+    agg = listed.groupBy("iso3", "indicator").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.countDistinct("year").alias("years"))
+    return agg.select("iso3", "indicator", "first_year", "last_year", "years",
+                      (F.col("last_year") - F.col("first_year") + 1 - F.col("years")).cast("long").alias("missing"))
+
+
+def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per requested series of the catalog: how much of it reached staging."""
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, base_dir)
+    requested = wh.catalog.select("source", "indicator").distinct()
+    staged = wh.table("staged_obs").groupBy("source", "indicator").agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.countDistinct("country").alias("countries"),
+        F.max("year").alias("last_year"))
+    j = requested.join(staged, ["source", "indicator"], "left")
+    return j.select("source", "indicator", F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
+                    F.coalesce("countries", F.lit(0)).cast("long").alias("countries"), "last_year",
+                    (F.coalesce("staged_rows", F.lit(0)) > 0).alias("present"))
+
+
+def wide_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: rows, distinct countries and years, first and last year of the wide mart."""
+    from panelyard.catalogs import wide_measures
+    from panelyard.plans.marts import dimension_rows, wide_mart
+    from panelyard.plans.publish import profile
+
+    wh = Warehouse(spark, base_dir)
+    return profile(wide_mart(wh.table("mart_rows"), dimension_rows(wh.countries), wide_measures(wh.catalog)))
+
+
+COVERAGE_GAPS_SQL = """
+WITH dim AS (SELECT iso3, max(replace(upper(country_name), 'ẞ', 'SS')) AS country_name FROM country_list GROUP BY iso3),
+listed AS (SELECT DISTINCT indicator FROM indicator_catalog WHERE wide_position IS NOT NULL)
+SELECT d.iso3, m.indicator, min(m.year) AS first_year, max(m.year) AS last_year, count(DISTINCT m.year) AS years,
+       CAST(max(m.year) - min(m.year) + 1 - count(DISTINCT m.year) AS BIGINT) AS missing
+FROM mart_rows m JOIN dim d ON m.country = d.country_name
+WHERE m.value IS NOT NULL AND m.indicator IN (SELECT indicator FROM listed)
+GROUP BY d.iso3, m.indicator
+"""
+
+CATALOG_COVERAGE_SQL = """
+WITH s AS (SELECT source, indicator, count(*) AS staged_rows, count(DISTINCT country) AS countries, max(year) AS last_year
+           FROM staged_obs GROUP BY source, indicator)
+SELECT r.source, r.indicator, coalesce(s.staged_rows, 0) AS staged_rows, coalesce(s.countries, 0) AS countries,
+       s.last_year, coalesce(s.staged_rows, 0) > 0 AS present
+FROM (SELECT DISTINCT source, indicator FROM indicator_catalog) r
+LEFT JOIN s ON r.source = s.source AND r.indicator = s.indicator
+"""
+
+WIDE_PROFILE_SQL = """
+WITH dim AS (SELECT iso3, max(replace(upper(country_name), 'ẞ', 'SS')) AS country_name FROM country_list GROUP BY iso3),
+w AS (SELECT DISTINCT d.iso3, CAST(m.year AS INTEGER) AS year FROM mart_rows m JOIN dim d ON m.country = d.country_name)
+SELECT count(*) AS rows, count(DISTINCT iso3) AS countries, count(DISTINCT year) AS years,
+       min(year) AS first_year, max(year) AS last_year FROM w
+"""

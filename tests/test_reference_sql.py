@@ -34,6 +34,9 @@ CASES = {
     "build_wide_mart": (marts.build_wide_mart, marts.BUILD_WIDE_MART_SQL),
     "wide_pivot_values": (marts.wide_pivot_values, marts.WIDE_PIVOT_VALUES_SQL),
     "wide_completeness": (marts.wide_completeness, marts.WIDE_COMPLETENESS_SQL),
+    "coverage_gaps": (reports.coverage_gaps, reports.COVERAGE_GAPS_SQL),
+    "catalog_coverage": (reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
+    "wide_profile": (reports.wide_profile, reports.WIDE_PROFILE_SQL),
 }
 
 
