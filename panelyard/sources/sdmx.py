@@ -54,6 +54,16 @@ def parse_cubes(payloads: DataFrame, carry: Sequence[str]) -> DataFrame:
     return out.withColumn("parsed", F.col("observations").isNotNull() & F.col("dims").isNotNull())
 
 
+def parsed_only(cubes: DataFrame) -> DataFrame:
+    """Cubes that parsed, selected through a one-element explode.
+
+    A plain filter on ``parsed`` would be pushed below the parse (and below
+    any repartition that spreads it), running ``from_json`` twice.
+    """
+    flag = F.explode(F.when(F.col("parsed"), F.array(F.lit(True)))).alias("_parsed_row")
+    return cubes.select("*", flag).drop("_parsed_row")
+
+
 def dim_position(dims: Column, dim_id: str) -> Column:
     """0-based position of the dimension with this id, or -1."""
     return F.array_position(F.transform(dims, lambda d: d.getField("id")), F.lit(dim_id)).cast("int") - 1
@@ -93,13 +103,18 @@ def label_position(dims: Column, labels: Sequence[str], *, prefer_both: bool, la
     return F.coalesce(pos, F.lit(-1))
 
 
-def explode_observations(cubes: DataFrame, carry: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def explode_observations(cubes: DataFrame, carry: Sequence[str], keep: Sequence[str] = (),
+                         when: Column | None = None) -> DataFrame:
     """One row per observation key: ``obs_key``, ``parts``, ``value_text``, ``valid``.
 
     ``keep`` are per-cube columns carried along (positions, never code lists
-    when avoidable).
+    when avoidable). Cubes that did not parse, or fail ``when``, explode to
+    nothing; the test sits inside the explode so that it is evaluated after
+    the parse instead of being pushed below it.
     """
-    rows = cubes.where("parsed").select(*carry, *keep, "dims", F.explode("observations").alias("obs_key", "_vals"))
+    cond = F.col("parsed") if when is None else (F.col("parsed") & when)
+    rows = cubes.select(*carry, *keep, "dims",
+                        F.explode(F.when(cond, F.col("observations"))).alias("obs_key", "_vals"))
     parts = F.split(F.col("obs_key"), ":")
     valid = (F.size(parts) == F.size("dims")) & F.forall(
         F.zip_with(parts, F.col("dims"), lambda p, d: p.rlike(INDEX_PATTERN) & (p.try_cast("int") < F.size(d.getField("values")))),
@@ -148,8 +163,8 @@ def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *,
     c = cubes.withColumn("_area_dim", area_dim).withColumn("_time_dim", time_dim)
     if label_dim is not None:
         c = c.withColumn("_label_dim", label_dim)
-    c = c.where((F.col("_area_dim") >= 0) & (F.col("_time_dim") >= 0))
-    rows = explode_observations(c, carry, keep).where(F.col("value_text").isNotNull())
+    rows = explode_observations(c, carry, keep, when=(F.col("_area_dim") >= 0) & (F.col("_time_dim") >= 0)).where(
+        F.col("value_text").isNotNull())
     dims, parts = F.col("dims"), F.col("parts")
     a_part, t_part = area_part(parts), time_part(parts)
     cond = index_ok(dims, F.col("_area_dim"), a_part) & index_ok(dims, F.col("_time_dim"), t_part)
@@ -264,7 +279,7 @@ def candidate_report(payloads: DataFrame, countries: DataFrame, rows: DataFrame
     empty when one parsed, else failed (HTTP error, timeout, bad JSON).
     """
     sha = payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha"))
-    parsed = parse_cubes(ok_responses(sha), ["payload_id"]).where("parsed").select("payload_id", F.lit(True).alias("_parsed"))
+    parsed = parsed_only(parse_cubes(ok_responses(sha), ["payload_id"])).select("payload_id", F.lit(True).alias("_parsed"))
     summary = response_summary(health_account_rows(payloads, countries, rows)).select(
         "payload_id", "rows", "usable")
     resp = (
@@ -370,7 +385,7 @@ def decode_tax_rate(payloads: DataFrame, countries: DataFrame, rows: DataFrame |
 def label_dimensions(payloads: DataFrame) -> DataFrame:
     """``payload_id, dataset, label_dimension`` for parsable body-weight and tax-rate cubes."""
     src = payloads.where((F.col("source") == "sdmx") & F.col("dataset").isin("body_weight", "ptr"))
-    cubes = parse_cubes(src, ["payload_id", "dataset"]).where("parsed")
+    cubes = parsed_only(parse_cubes(src, ["payload_id", "dataset"]))
     pos = F.when(F.col("dataset") == "body_weight",
                  label_position(F.col("dims"), BODY_WEIGHT_LABELS, prefer_both=False, last=True)).otherwise(
                  label_position(F.col("dims"), TAX_RATE_LABELS, prefer_both=True, last=False))

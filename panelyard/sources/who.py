@@ -33,8 +33,11 @@ def who_records(payloads: DataFrame, carry: tuple[str, ...] = ("payload_id", "ru
         _present(F.col("_recs"), "SpatialDim", "SpatialDimKey").alias("_ck"),
         _present(F.col("_recs"), "TimeDim", "TimeDimKey").alias("_yk"),
         _present(F.col("_recs"), "NumericValue", "Value").alias("_vk"),
-    ).where(F.col("_ck").isNotNull() & F.col("_yk").isNotNull() & F.col("_vk").isNotNull())
-    r = p.select(*carry, "_ck", "_yk", "_vk", F.explode("_recs").alias("_r"))
+    )
+    # A response without a country, year or value key gives no rows. The test sits inside the
+    # explode, so it is evaluated after the parse and is never pushed below it.
+    usable = F.col("_ck").isNotNull() & F.col("_yk").isNotNull() & F.col("_vk").isNotNull()
+    r = p.select(*carry, "_ck", "_yk", "_vk", F.explode(F.when(usable, F.col("_recs"))).alias("_r"))
     return r.select(
         *carry,
         F.try_element_at(F.col("_r"), F.col("_ck")).alias("code"),

@@ -68,8 +68,9 @@ def decode_worldbank(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     stops = request_stops(pages.select(*REQUEST, "page", "state"))
     keep = bounded_broadcast(stops.where(~F.col("lost")).select(*REQUEST, "stop_page"))
     read = pages.join(keep, on=list(REQUEST), how="inner").where(
-        (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")) & (F.col("state") == F.lit(PAGE_OK))
-    )
+        (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
+    # ``_records`` is null unless the page is OK; exploding it drops the other pages without a
+    # filter on parsed columns that the optimizer could push below the parse.
     recs = read.select(*REQUEST, "page", "fetched_at", F.explode("_records").alias("_r")).select(
         *REQUEST, "page", "fetched_at",
         F.col("_r.countryiso3code").alias("code"),
