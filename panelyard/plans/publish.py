@@ -14,6 +14,7 @@ insert batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,13 +78,37 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def listing_parallelism(spark: SparkSession, tasks: int):
+    """Cap the tasks that list partition folders (one per folder by default) while inside."""
+    before = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(tasks))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, before)
+
+
 def publish_parquet(spark: SparkSession, wide: DataFrame, export_root: str, database: str = "reporting",
                     table: str = "country_year_wide_ext") -> tuple[DataFrame, DataFrame]:
-    """Export, register and read back; returns the published rows and their profile."""
+    """Export, register and read back; returns the published rows and their profile.
+
+    The export has one folder per country and year, so recovering and
+    reading its partitions lists thousands of small folders; the listing
+    runs in a bounded number of tasks instead of one task per folder.
+    """
     schema = wide.schema
     location = export_parquet(wide, export_root)
-    name = register_table(spark, location, schema, database, table)
-    published = read_published(spark, name, schema)
+    with listing_parallelism(spark, 4 * spark.sparkContext.defaultParallelism):
+        name = register_table(spark, location, schema, database, table)
+        published = read_published(spark, name, schema)
+        published = published.checkpoint()
     return published, profile(published)
 
 
