@@ -20,10 +20,9 @@ from panelyard.functions.text import country_key, indicator_key
 from panelyard.operators.normalize import year_window
 from panelyard.operators.union import stack_by_name
 from panelyard.operators.upsert import keyed_upsert, latest_batch_mean, with_load_ts
-from panelyard.plans.inputs import Warehouse
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import STAGING
-from panelyard.session import fresh_dir, utc_now
+from panelyard.session import utc_now
 from panelyard.sources.payloads import attach_run_order
 from panelyard.sources.sdmx import decode_body_weight, decode_health_accounts, decode_tax_rate, materialized_rows
 from panelyard.sources.who import decode_who
@@ -97,10 +96,12 @@ def write_staging(store: SnapshotStore, source: str, merged: DataFrame) -> DataF
 
 
 def _ingest_job(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
-    wh = Warehouse(spark, base_dir)
-    store = SnapshotStore(spark, fresh_dir(spark, f"ingest_{source}"))
-    merged = ingest_source(source, wh.payloads, wh.countries, wh.staged(source))
-    return write_staging(store, source, merged)
+    """Extract, transform and load of one source as audited steps; returns the staging snapshot."""
+    from panelyard.plans import refresh
+
+    steps = (f"extract_{source}", f"transform_{source}", f"load_{source}")
+    store = refresh.run_steps(spark, base_dir, f"ingest_{source}", steps)
+    return store.read(f"staging_{source}", STAGING)
 
 
 def ingest_who_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from panelyard.operators.upsert import keyed_upsert, with_load_ts
 from panelyard.plans.inputs import Warehouse
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import LONG_MART
-from panelyard.session import fresh_dir, utc_now
+from panelyard.session import utc_now
 from panelyard.plans.sql_text import upper as _upper
 
 LONG_COLUMNS = [f.name for f in LONG_MART.fields]
@@ -51,10 +51,10 @@ def write_dimension(store: SnapshotStore, merged: DataFrame) -> DataFrame:
 
 
 def build_country_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The country dimension built from the country list and written as a snapshot."""
-    wh = Warehouse(spark, base_dir)
-    store = SnapshotStore(spark, fresh_dir(spark, "dimension"))
-    return write_dimension(store, upsert_dimension(store.read("dim_country"), wh.countries))
+    """The country dimension built from the country list, as an audited step writing a snapshot."""
+    from panelyard.plans import refresh
+
+    return refresh.run_steps(spark, base_dir, "dimension", ("integration_dim_country",)).read("dim_country")
 
 
 # -- long mart ------------------------------------------------------------------
@@ -80,10 +80,15 @@ def write_long_mart(store: SnapshotStore, merged: DataFrame) -> DataFrame:
 
 
 def build_long_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored staging rows merged into the stored long mart, written as a snapshot."""
-    wh = Warehouse(spark, base_dir)
-    store = SnapshotStore(spark, fresh_dir(spark, "long_mart"))
-    return write_long_mart(store, merge_long_mart(wh.table("mart_rows"), wh.table("staged_obs")))
+    """Stored staging rows merged into the stored long mart, as an audited step writing a snapshot.
+
+    The stored staging table holds every source, so sources beyond the
+    three services rank after them by name.
+    """
+    from panelyard.plans import refresh
+
+    options = refresh.RefreshOptions(staged=Warehouse(spark, base_dir).table("staged_obs"))
+    return refresh.run_steps(spark, base_dir, "long_mart", ("integration_long",), options).read("long_mart")
 
 
 def long_mart_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,10 +120,11 @@ def _wide_inputs(spark: SparkSession, base_dir: str):
 
 
 def build_wide_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide mart of the stored long mart, written as a snapshot and read back."""
-    long, dim, measures = _wide_inputs(spark, base_dir)
-    store = SnapshotStore(spark, fresh_dir(spark, "wide_mart"))
-    return write_wide_mart(store, wide_mart(long, dim, measures))
+    """The wide mart of the stored long mart, replaced whole as an audited step, read back in order."""
+    from panelyard.plans import refresh
+
+    store = refresh.run_steps(spark, base_dir, "wide_mart", ("integration_wide_sql",))
+    return store.read("wide_mart").orderBy("iso3", "year")
 
 
 def wide_pivot_values(spark: SparkSession, base_dir: str) -> DataFrame:

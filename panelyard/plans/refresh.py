@@ -22,7 +22,7 @@ read.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,7 +71,7 @@ class RefreshOptions:
     jdbc_url: str | None = None
     jdbc_driver: str | None = None
     database: str = "reporting"
-    counts: dict = field(default_factory=dict)
+    staged: DataFrame | None = None
 
 
 class Refresh:
@@ -96,6 +96,19 @@ class Refresh:
     def _output(self, step: str) -> DataFrame:
         return self.store.read(OUTPUT[step])
 
+    def _long_input(self) -> DataFrame:
+        current = self._output("integration_long")
+        return current if current is not None else self.wh.table("mart_rows")
+
+    def _dimension_input(self) -> DataFrame:
+        current = self._output("integration_dim_country")
+        return current if current is not None else marts.dimension_rows(self.wh.countries)
+
+    def _staged_input(self) -> DataFrame:
+        if self.opt.staged is not None:
+            return self.opt.staged
+        return stack_by_name([self._stored_staging(s).withColumn("source", F.lit(s)) for s in SOURCES])
+
     def _rows_of(self, step: str) -> int | None:
         if step not in self.rows:
             out = self._output(step)
@@ -144,13 +157,12 @@ class Refresh:
         return self._write("integration_dim_country", merged, key=["iso3"], lengths={"iso3": 3})
 
     def long_mart(self) -> DataFrame:
-        staged = stack_by_name([self.store.read(f"staging_{s}", STAGING).withColumn("source", F.lit(s)) for s in SOURCES])
-        merged = marts.merge_long_mart(self._stored_long(), staged, self.opt.year_min, self.load_ts)
+        merged = marts.merge_long_mart(self._stored_long(), self._staged_input(), self.opt.year_min, self.load_ts)
         return self._write("integration_long", merged, key=list(KEY), required=["source"])
 
     def wide_mart(self) -> DataFrame:
         measures = wide_measures(self.wh.catalog)
-        wide = marts.wide_mart(self._output("integration_long"), self._output("integration_dim_country"), measures)
+        wide = marts.wide_mart(self._long_input(), self._dimension_input(), measures)
         return self._write("integration_wide_sql", wide, key=["iso3", "year"])
 
     def publish_all(self) -> None:
@@ -174,9 +186,9 @@ class Refresh:
         if step == "integration_dim_country":
             return int(self.wh.countries.count())
         if step == "integration_long":
-            return sum(int(self.store.read(f"staging_{s}").count()) for s in SOURCES)
+            return int(self._staged_input().count())
         if step == "integration_wide_sql":
-            return self._rows_of("integration_long")
+            return int(self._long_input().count())
         return None
 
     def _run_step(self, step: str) -> None:
@@ -199,6 +211,12 @@ class Refresh:
                 self.publish_all()
             handle.rows_out = self.rows.get(step)
 
+    def run_only(self, steps: tuple[str, ...]) -> None:
+        """Run just these steps, in refresh order, each audited."""
+        for step in STEPS:
+            if step in steps:
+                self._run_step(step)
+
     def run(self, finished: frozenset[str] = frozenset(), stop_before: str | None = None) -> DataFrame | None:
         """Run the steps in order, skipping ``finished`` ones whose output this run committed.
 
@@ -232,6 +250,15 @@ def finished_steps(events: DataFrame, run_id: int) -> frozenset[str]:
     return frozenset(r["step"] for r in rows)
 
 
+def run_steps(spark: SparkSession, base_dir: str, label: str, steps: tuple[str, ...],
+              options: RefreshOptions | None = None) -> SnapshotStore:
+    """Run some refresh steps over ``base_dir`` in a fresh store, with their audit events."""
+    root = fresh_dir(spark, label)
+    store = SnapshotStore(spark, root)
+    Refresh(spark, Warehouse(spark, base_dir), store, RunLog(spark, root), options).run_only(steps)
+    return store
+
+
 def full_refresh(spark: SparkSession, base_dir: str, publish_outputs: bool = True) -> DataFrame:
     """All steps from the stored responses and state of ``base_dir``; returns the wide mart."""
     root = fresh_dir(spark, "refresh")

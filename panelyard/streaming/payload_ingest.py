@@ -29,7 +29,7 @@ from panelyard.operators.union import stack_by_name
 from panelyard.operators.upsert import keyed_upsert, with_load_ts
 from panelyard.plans import ingest
 from panelyard.plans.store import SnapshotStore
-from panelyard.schemas import API_PAYLOADS, STAGED_OBS, STAGING
+from panelyard.schemas import API_PAYLOADS, STAGING
 from panelyard.session import fresh_dir, new_run_id, utc_now
 from panelyard.sources.tables import read_table, stream_path
 
@@ -144,5 +144,3 @@ def stream_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
                              countries, stored)
     return job.staging().select("country", "year", "indicator", "value", "source")
 
-
-__all__ = ["PayloadIngest", "run_payload_ingest", "stream_payload_ingest", "STAGED_OBS"]

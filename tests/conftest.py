@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 
@@ -38,59 +36,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="panelyard-test-ckpt-"))
     yield s
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return v
-    if isinstance(v, datetime) and v.tzinfo is not None:
-        return v.astimezone(timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (AttributeError, ValueError):
-            return v
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), str(v) if not isinstance(v, float) else f"{v:.9e}") for v in row)
-
-
-def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
-    """Compare two row multisets, floats within a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_sort_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_sort_key)
-    if len(a) != len(b):
-        return False, f"row counts differ: {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        if len(x) != len(y):
-            return False, f"width differs: {x} vs {y}"
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, (float, int)) and not isinstance(v, bool):
-                if math.isinf(u) or math.isinf(v):
-                    if u != v:
-                        return False, f"{x} != {y}"
-                elif not math.isclose(u, float(v), rel_tol=rel, abs_tol=1e-9):
-                    return False, f"{x} != {y}"
-            elif u != v:
-                return False, f"{x} != {y}"
-    return True, ""
-
-
-def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB with every table of ``base_dir`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in os.listdir(base_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{f}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(r) for r in cur.fetchall()]

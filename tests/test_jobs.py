@@ -7,16 +7,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import same_rows
+from helpers import same_rows
 from panelyard.catalogs import KEY
 from panelyard.plans import audit, ingest, marts, publish, refresh, reports
 from panelyard.plans.audit import RunLog
 from panelyard.plans.inputs import Warehouse
 from panelyard.plans.store import SnapshotStore
 from panelyard.session import fresh_dir
-from panelyard.sources import jdbc
 from panelyard.streaming import payload_ingest, step_log
 
 SMALL = "sf0.001"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, same_rows
+from helpers import duck_rows, same_rows
 from panelyard.plans import cleaning, lookups, marts, reports, staging
 
 CASES = {
