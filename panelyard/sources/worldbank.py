@@ -65,7 +65,8 @@ def decode_worldbank(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     null years are kept.
     """
     pages = _parsed_pages(payloads)
-    stops = request_stops(pages.select(*REQUEST, "page", "state"))
+    # One row per request: checkpointed so the size check and the join read it without re-parsing.
+    stops = request_stops(pages.select(*REQUEST, "page", "state")).checkpoint()
     keep = bounded_broadcast(stops.where(~F.col("lost")).select(*REQUEST, "stop_page"))
     read = pages.join(keep, on=list(REQUEST), how="inner").where(
         (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))

@@ -5,7 +5,7 @@ Each micro-batch (``foreachBatch``):
 1. lands its payload rows in ``landed/<batch id>`` and commits that batch
    (a replayed batch that was already committed is not landed twice);
 2. finds the fetch runs it touched, per source;
-3. re-decodes all landed responses of those runs only -- paging cuts,
+3. re-decodes the landed responses of those runs only (read by partition) -- paging cuts,
    fallback choices and run order need the whole run -- and replaces their
    per-run key means in the ``run_means`` snapshot;
 4. rebuilds each staging table from the stored staging rows plus, per key,
@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelyard.catalogs import KEY, YEAR_MIN
 from panelyard.operators.joins import bounded_broadcast
@@ -50,27 +51,36 @@ class PayloadIngest:
         self.year_min = year_min
 
     # -- landing ------------------------------------------------------------------
-
-    def _landed_batches(self) -> list[str]:
-        return self.store.versions("landed")
-
-    def landed(self) -> DataFrame:
-        paths = [f"{self.root}/landed/{b}/{self._attempt(b)}" for b in self._landed_batches()]
-        if not paths:
+    #
+    # Landed responses form one table partitioned by source, run and batch attempt
+    # (``landed/source=<s>/run_id=<r>/attempt=<batch>-<id>``). An attempt counts only
+    # once its commit marker exists, so a batch replayed after a crash between the
+    # write and the marker is never read twice; reading the runs a batch touched is
+    # partition pruning, not a scan of everything landed so far.
+
+    def _committed_attempts(self) -> list[str]:
+        return [self.store.tag_of("landed", b) for b in self.store.versions("landed")]
+
+    def landed(self, runs: DataFrame | None = None) -> DataFrame:
+        attempts = [a for a in self._committed_attempts() if a]
+        if not attempts:
             return self.spark.createDataFrame([], API_PAYLOADS)
-        return self.spark.read.schema(API_PAYLOADS).parquet(*paths)
-
-    def _attempt(self, batch_name: str) -> str:
-        """The landing attempt committed for a batch (its tag)."""
-        return self.store.tag_of("landed", batch_name)
+        schema = T.StructType(API_PAYLOADS.fields + [T.StructField("attempt", T.StringType())])
+        table = (self.spark.read.schema(schema).option("basePath", f"{self.root}/landed")
+                 .parquet(f"{self.root}/landed"))
+        table = table.where(F.col("attempt").isin(*attempts))
+        if runs is not None:
+            table = table.join(bounded_broadcast(runs), ["source", "run_id"], "left_semi")
+        return table.drop("attempt")
 
     def land(self, batch: DataFrame, batch_id: int) -> bool:
         """Land a micro-batch once; False when it was already committed."""
         name = f"{batch_id:012d}"
-        if name in self._landed_batches():
+        if name in self.store.versions("landed"):
             return False
-        attempt = new_run_id()
-        batch.write.mode("errorifexists").parquet(f"{self.root}/landed/{name}/{attempt}")
+        attempt = f"{name}-{new_run_id()}"
+        (batch.withColumn("attempt", F.lit(attempt)).write.mode("append")
+         .partitionBy("source", "run_id", "attempt").parquet(f"{self.root}/landed"))
         self.store.commit_external("landed", name, attempt)
         return True
 
@@ -91,7 +101,7 @@ class PayloadIngest:
         if not self.land(batch, batch_id) and self.store.current_tag("run_means") == str(batch_id):
             return
         touched = batch.select("source", "run_id").distinct().checkpoint()
-        landed = self.landed().join(bounded_broadcast(touched), ["source", "run_id"], "left_semi")
+        landed = self.landed(touched)
         fresh = self._run_means(landed)
         old = self.store.read("run_means")
         kept = None if old is None else old.join(bounded_broadcast(touched), ["source", "run_id"], "left_anti")
