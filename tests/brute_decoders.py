@@ -212,3 +212,67 @@ def labelled(rows, countries, dataset):
                 ind = {"AW67": "ptr_aw67", "_Z": "ptr_total"}.get(code, "ptr_other")
             out.append((r["payload_id"], c, y, ind, v))
     return out
+
+
+def label_dimensions(rows):
+    out = []
+    for r in rows:
+        if r["source"] != "sdmx" or r["dataset"] not in ("body_weight", "ptr"):
+            continue
+        obs, dims = _cube(r["body"])
+        if obs is None:
+            continue
+        others = [(i, d.get("id"), {v.get("id") for v in d.get("values") or []}) for i, d in enumerate(dims)
+                  if d.get("id") not in ("REF_AREA", "TIME_PERIOD")]
+        if r["dataset"] == "body_weight":
+            hits = [name for _, name, ids in others if ids & {"MSRD", "SR"}]
+            label = hits[-1] if hits else None
+        else:
+            both = [name for _, name, ids in others if {"AW67", "_Z"} <= ids]
+            either = [name for _, name, ids in others if ids & {"AW67", "_Z"}]
+            label = both[0] if both else (either[0] if either else None)
+        out.append((r["payload_id"], r["dataset"], label))
+    return out
+
+
+def flatten(rows):
+    out = []
+    for r in rows:
+        if r["source"] != "sdmx":
+            continue
+        obs, dims = _cube(r["body"])
+        if obs is None:
+            continue
+        for key, vals in obs.items():
+            parts = key.split(":")
+            valid = len(parts) == len(dims) and all(
+                INDEX.match(p) and int(p) < len(d.get("values") or []) for p, d in zip(parts, dims))
+            codes = {d["id"]: d["values"][int(p)]["id"] for p, d in zip(parts, dims)} if valid else None
+            first = vals[0] if isinstance(vals, list) and vals else None
+            out.append((r["payload_id"], key, codes, num(first), valid))
+    return out
+
+
+def candidate_report(rows, countries):
+    by_pair = defaultdict(lambda: defaultdict(list))
+    for r in rows:
+        if r["source"] == "sdmx" and r["dataset"] == "sha":
+            by_pair[(r["run_id"], r["indicator"])][r["candidate_rank"]].append(r)
+    out = []
+    for (run_id, ind), ranks in by_pair.items():
+        states, kept = {}, {}
+        for rank, resp in ranks.items():
+            best, n = 0, 0
+            for r in resp:
+                parsed = r["status"] == 200 and _cube(r["body"])[0] is not None
+                rs = _rows(r, countries, "sha") if r["status"] == 200 else []
+                if rs and not any(x[4] for x in rs):
+                    best, n = 2, n + len(rs)
+                elif parsed:
+                    best = max(best, 1)
+            states[rank], kept[rank] = best, n
+        usable = [k for k, v in states.items() if v == 2]
+        chosen = min(usable) if usable else None
+        out.append((run_id, ind, chosen, len(ranks), sum(1 for v in states.values() if v == 0),
+                    sum(1 for v in states.values() if v == 1), kept[chosen] if chosen is not None else 0))
+    return out
