@@ -96,8 +96,8 @@ def listing_parallelism(spark: SparkSession, tasks: int):
 
 
 def publish_parquet(spark: SparkSession, wide: DataFrame, export_root: str, database: str = "reporting",
-                    table: str = "country_year_wide_ext") -> tuple[DataFrame, DataFrame]:
-    """Export, register and read back; returns the published rows and their profile.
+                    table: str = "country_year_wide_ext", read_back: bool = True) -> tuple[DataFrame | None, DataFrame | None]:
+    """Export, register and (unless ``read_back`` is off) read back; returns the published rows and their profile.
 
     The export has one folder per country and year, so recovering and
     reading its partitions lists thousands of small folders; the listing
@@ -107,6 +107,8 @@ def publish_parquet(spark: SparkSession, wide: DataFrame, export_root: str, data
     location = export_parquet(wide, export_root)
     with listing_parallelism(spark, 4 * spark.sparkContext.defaultParallelism):
         name = register_table(spark, location, schema, database, table)
+        if not read_back:
+            return None, None
         published = read_published(spark, name, schema)
         published = published.checkpoint()
     return published, profile(published)

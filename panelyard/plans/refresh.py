@@ -168,7 +168,7 @@ class Refresh:
     def publish_all(self) -> None:
         wide = self._output("integration_wide_sql")
         root = self.opt.export_root or f"{self.store.root}/export"
-        published, _profile = publish.publish_parquet(self.spark, wide, root, self.opt.database)
+        publish.publish_parquet(self.spark, wide, root, self.opt.database, read_back=False)
         url, driver = self.opt.jdbc_url, self.opt.jdbc_driver
         if url is None:
             url, driver = publish.embedded_url("reporting"), jdbc.DERBY_DRIVER
