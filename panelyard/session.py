@@ -66,3 +66,25 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def utc_now() -> datetime:
     """The current time in UTC, truncated to microseconds (one load timestamp)."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``executors`` x ``executor_cores`` slots.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (at least two waves of tasks) and AQE coalesces small ones and splits
+    skewed ones at run time; file splits stay at the target size so each scan
+    task fits executor memory.
+    """
+    slots = max(1, executor_cores * executors)
+    shuffle = max(2 * slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
