@@ -33,9 +33,12 @@ def _parsed_pages(payloads: DataFrame) -> DataFrame:
     )
     rec_text = F.get(F.col("_arr"), 1)
     records = F.from_json(rec_text, WB_RECORDS)
+    # Element 1 comes back as compact JSON text, so a missing, null, non-list or empty record
+    # list is told from the text alone; only pages that are read parse their records.
+    no_records = rec_text.isNull() | ~rec_text.startswith("[") | (rec_text == F.lit("[]"))
     state = (
         F.when(F.col("status").isNull() | (F.col("status") != F.lit(200)) | F.col("_arr").isNull(), F.lit(PAGE_FAILED))
-        .when((F.size("_arr") < 2) | rec_text.isNull() | records.isNull() | (F.size(records) == 0), F.lit(PAGE_CUT))
+        .when((F.size("_arr") < 2) | no_records, F.lit(PAGE_CUT))
         .otherwise(F.lit(PAGE_OK))
     )
     return p.select("payload_id", "run_id", "indicator", "page", "fetched_at", state.alias("state"),
