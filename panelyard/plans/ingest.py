@@ -144,3 +144,35 @@ def audited_ingest(run_log, prefix: str, extract, transform, load, year_min: int
         result = load(written)
         step.rows_out = int(obs.get.get("rows", 0)) if obs.get else int(result.count())
     return result
+
+
+def batch_history(payloads: DataFrame, countries: DataFrame, year_min: int | None = YEAR_MIN) -> DataFrame:
+    """Every fetch run's batch mean per staging key, with the run that the ingest applies last.
+
+    One row per source, key and run: rows, the batch mean, the run's earliest
+    fetch time and ``wins`` for the run whose mean the staging table takes.
+    Rows are per key and run after aggregation, so the ranking window holds
+    one row per run of a key.
+    """
+    from pyspark.sql import Window
+
+    parts = []
+    for source in ("who", "worldbank", "sdmx"):
+        obs = OBSERVATIONS[source](payloads, countries, year_min)
+        runs = payloads.where(F.col("source") == F.lit(source)).select("run_id", "fetched_at")
+        ordered = attach_run_order(obs, runs)
+        per_run = ordered.groupBy(*KEY, "run_id", "run_started_at").agg(
+            F.count(F.lit(1)).alias("rows"), F.avg("value").alias("value"))
+        parts.append(per_run.withColumn("source", F.lit(source)))
+    history = stack_by_name(parts)
+    w = Window.partitionBy("source", *KEY).orderBy(F.col("run_started_at").desc(), F.col("run_id").desc())
+    return history.withColumn("wins", F.row_number().over(w) == 1).select(
+        "source", *KEY, "run_id", "run_started_at", "rows", "value", "wins")
+
+
+def staging_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staging key, every batch value and run that touched it, and the run that won."""
+    from panelyard.plans.inputs import Warehouse
+
+    wh = Warehouse(spark, base_dir)
+    return batch_history(wh.payloads, wh.countries)

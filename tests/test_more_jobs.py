@@ -105,3 +105,22 @@ def test_fetch_pages_and_fallbacks(spark):
     assert ("sdmx", 1, 1, 200) in got and not any(s == "sdmx" and k == 2 for s, k, _, _ in got)
     assert out.select("payload_id").distinct().count() == out.count()
     assert json.loads(out.where("source = 'who'").first().body) == {"value": []}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_staging_history_winners_match_ingest(spark, data_root, scale):
+    from panelyard.plans import ingest
+    from panelyard.plans.inputs import Warehouse
+
+    base = f"{data_root}/{scale}"
+    wh = Warehouse(spark, base)
+    hist = ingest.staging_history(spark, base)
+    assert hist.groupBy("source", "country", "year", "indicator").agg(F.sum(F.col("wins").cast("int")).alias("w")) \
+        .where("w <> 1").count() == 0
+    winners = [(r.source, r.country, r.year, r.indicator, r.value) for r in hist.where("wins").collect()]
+    expected = []
+    for s in ("who", "worldbank", "sdmx"):
+        obs = ingest.OBSERVATIONS[s](wh.payloads, wh.countries)
+        expected += [(s, r.country, r.year, r.indicator, r.value) for r in ingest.batch_result(obs, wh.payloads, s).collect()]
+    ok, why = same_rows(winners, expected)
+    assert ok, why
