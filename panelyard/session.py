@@ -17,7 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "panelyard", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, UI off."""
+    """A session with the settings the jobs assume: UTC, AQE on, UI off.
+
+    A JSON object that repeats a key keeps its last value (as JSON parsers
+    usually do) instead of failing the decode of the whole table.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -26,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "panelyard", shuffle
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
         .config("spark.ui.enabled", "false")
     )
     for k, v in (extra or {}).items():
@@ -87,4 +92,5 @@ def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     }

@@ -132,7 +132,11 @@ def flatten_cubes(payloads: DataFrame) -> DataFrame:
         F.transform("dims", lambda d: d.getField("id")),
         F.zip_with(F.col("parts"), F.col("dims"), lambda p, d: F.get(d.getField("values"), p.try_cast("int")).getField("id")),
     )
-    return rows.select("payload_id", "obs_key", F.when(F.col("valid"), codes).alias("codes"),
+    ids = F.transform("dims", lambda d: d.getField("id"))
+    # A map needs distinct, non-null keys: a cube with repeated or missing dimension ids keeps
+    # its validity flag but gets no code map, instead of failing the job.
+    mappable = (F.size(F.array_distinct(ids)) == F.size(ids)) & F.forall(ids, lambda i: i.isNotNull())
+    return rows.select("payload_id", "obs_key", F.when(F.col("valid") & mappable, codes).alias("codes"),
                        lenient_number(F.col("value_text")).alias("value"), "valid")
 
 
