@@ -55,6 +55,20 @@ def check_table(df: DataFrame, table: str, key: Sequence[str], required: Sequenc
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def breaks_constraints(df: DataFrame, key: Sequence[str], required: Sequence[str] = (),
+                       lengths: dict[str, int] | None = None) -> bool:
+    """Whether any row breaks the key, required-column or length rules, in one aggregation.
+
+    The same rules as ``check_table``, answered as yes or no: one shuffle on
+    the key, and at most one row is read back.
+    """
+    bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in list(key) + list(required)])
+    for col, n in (lengths or {}).items():
+        bad = bad | F.col(col).isNull() | (F.length(F.col(col)) != F.lit(n))
+    agg = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(bad.cast("int")).alias("_bad"))
+    return len(agg.where((F.col("_n") > 1) | (F.col("_bad") == 1)).limit(1).collect()) > 0
+
+
 def has_violations(violations: DataFrame) -> bool:
     """True when the violations table has at least one row (reads one row)."""
     return len(violations.limit(1).collect()) > 0

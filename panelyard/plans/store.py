@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panelyard.operators.constraints import ConstraintViolation, check_table, has_violations
+from panelyard.operators.constraints import ConstraintViolation, breaks_constraints
 from panelyard.session import new_run_id
 
 
@@ -86,8 +86,7 @@ class SnapshotStore:
         writer.parquet(path)
         snap = self.spark.read.schema(df.schema).parquet(path)
         if key:
-            violations = check_table(snap, name, key, required, lengths)
-            if has_violations(violations):
+            if breaks_constraints(snap, key, required, lengths):
                 raise ConstraintViolation(f"{name} snapshot {version} breaks its constraints; not committed")
         self._commit(name, version, tag)
         return snap

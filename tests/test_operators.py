@@ -133,3 +133,16 @@ def test_repeatable_sample(spark):
     assert len(a) == 10 and len(set(a)) == 10
     assert a == repeatable_sample(df, 10, 7).collect()
     assert len(repeatable_sample(df.limit(3), 10, 7).collect()) == 3
+
+
+def test_breaks_constraints_agrees_with_violations(spark):
+    from panelyard.operators.constraints import breaks_constraints, check_table, has_violations
+
+    # made-up rows: a clean table, a repeated key, a null key part and a bad code length
+    good = spark.createDataFrame([("AAA", 1), ("BBB", 2)], "iso3 string, v int")
+    cases = [good, good.unionByName(good.limit(1)), spark.createDataFrame([(None, 1)], "iso3 string, v int"),
+             spark.createDataFrame([("AB", 1)], "iso3 string, v int")]
+    for df in cases:
+        assert breaks_constraints(df, ["iso3"], lengths={"iso3": 3}) == has_violations(
+            check_table(df, "t", ["iso3"], lengths={"iso3": 3}))
+    assert not breaks_constraints(good, ["iso3"], lengths={"iso3": 3})
