@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelyard.operators.profile import approx_coverage, coverage_profile as profile_by, distinct_values as distinct_of
-from panelyard.operators.profile import repeatable_sample, table_counts as count_tables
-from panelyard.operators.union import split_by_source
+from panelyard.operators.profile import repeatable_sample
 from panelyard.plans import audit
 from panelyard.plans.inputs import Warehouse
 
@@ -28,16 +27,26 @@ def step_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of each stored table (staging split by source) and their total."""
+    from pyspark.sql import types as T
+
     wh = Warehouse(spark, base_dir)
     staged = wh.optional("staged_obs")
-    tables = {}
+    sources = ("who", "worldbank", "sdmx")
+    rows: list[tuple[str, int | None]] = []
     if staged is None:
-        tables.update({f"staged_obs_{s}": None for s in ("who", "worldbank", "sdmx")})
+        rows += [(f"staged_obs_{s}", None) for s in sources]
     else:
-        tables.update({f"staged_obs_{s}": df for s, df in split_by_source(staged).items()})
-    tables["mart_rows"] = wh.optional("mart_rows")
-    tables["country_list"] = wh.optional("country_list")
-    return count_tables(spark, tables)
+        # one grouped count gives the three per-source staging tables (a handful of rows back)
+        counts = {r["source"]: int(r["n"]) for r in
+                  staged.where(staged["source"].isin(*sources)).groupBy("source").count()
+                  .withColumnRenamed("count", "n").limit(100).collect()}
+        rows += [(f"staged_obs_{s}", counts.get(s, 0)) for s in sources]
+    for name in ("mart_rows", "country_list"):
+        df = wh.optional(name)
+        rows.append((name, None if df is None else int(df.count())))
+    rows.append(("total", sum(n or 0 for _, n in rows)))
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
+    return spark.createDataFrame(rows, schema)
 
 
 def coverage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
