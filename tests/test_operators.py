@@ -146,3 +146,13 @@ def test_breaks_constraints_agrees_with_violations(spark):
         assert breaks_constraints(df, ["iso3"], lengths={"iso3": 3}) == has_violations(
             check_table(df, "t", ["iso3"], lengths={"iso3": 3}))
     assert not breaks_constraints(good, ["iso3"], lengths={"iso3": 3})
+
+
+def test_cluster_settings_scale_with_input():
+    from panelyard.session import cluster_settings
+
+    big = cluster_settings(100 * 2 ** 40, executor_cores=8, executors=1000)
+    small = cluster_settings(2 ** 30, executor_cores=8, executors=1)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
