@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,3 +69,25 @@ def parts_before(totals: DataFrame, part: str, sums: dict[str, str]) -> DataFram
 
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(part, *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(a) for c, a in sums.items()))
+
+
+def grouped(keys: int, handle: Callable) -> Callable:
+    """A task function that calls ``handle`` with the columns of each run of equal leading ``keys`` columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for b in batches:
+            key = list(zip(*(b.column(i).to_pylist() for i in range(keys))))
+            start = 0
+            for i in range(b.num_rows):
+                if key[i] != last:
+                    if last is not None:
+                        held.append(b.slice(start, i - start))
+                        yield from handle(pa.Table.from_batches(held))
+                        held = []
+                    last, start = key[i], i
+            held.append(b.slice(start))
+        if last is not None:
+            yield from handle(pa.Table.from_batches(held))
+
+    return run

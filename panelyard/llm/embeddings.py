@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelyard.llm.common import read, written
+from panelyard.llm.common import grouped, read, written
 from panelyard.llm.graph import connected_components
 
 NEIGHBOURS = 6
@@ -55,28 +55,6 @@ def unit_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str) ->
             .mapInArrow(scale, "id long, label string, unit binary, half binary"))
 
 
-def _grouped(keys: int, handle: Callable) -> Callable:
-    """A task function that calls ``handle`` with the columns of each run of equal leading ``keys`` columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-        for b in batches:
-            key = list(zip(*(b.column(i).to_pylist() for i in range(keys))))
-            start = 0
-            for i in range(b.num_rows):
-                if key[i] != last:
-                    if last is not None:
-                        held.append(b.slice(start, i - start))
-                        yield from handle(pa.Table.from_batches(held))
-                        held = []
-                    last, start = key[i], i
-            held.append(b.slice(start))
-        if last is not None:
-            yield from handle(pa.Table.from_batches(held))
-
-    return run
-
-
 def _matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.stack([np.frombuffer(v, dtype) for v in column.to_pylist()])
 
@@ -162,7 +140,7 @@ def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame) -> DataFrame:
             yield _edges(ids[i], ids[j], sim[i, j])
 
     return (rows.repartition("centre", "part").sortWithinPartitions("centre", "part")
-            .mapInArrow(_merged(_grouped(2, compare)), EDGES))
+            .mapInArrow(_merged(grouped(2, compare)), EDGES))
 
 
 def _merged(task: Callable) -> Callable:
@@ -216,7 +194,7 @@ def exact_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
                                          names=["id", "n", "near"])
 
     return (rows.repartition("component", "lo", "hi").sortWithinPartitions("component", "lo", "hi")
-            .mapInArrow(_merged(_grouped(3, compare)), "id long, n long, near array<long>"))
+            .mapInArrow(_merged(grouped(3, compare)), "id long, n long, near array<long>"))
 
 
 def audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
