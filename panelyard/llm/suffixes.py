@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -418,3 +419,9 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return remove_repeats(read(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@F.pandas_udf("string")
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without characters of which a cut left only a part."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"))
