@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelyard.llm.common import grouped, read, written
@@ -421,7 +421,10 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-@F.pandas_udf("string")
-def whole_characters(kept: pd.Series) -> pd.Series:
+def whole_characters(kept: Column) -> Column:
     """UTF-8 bytes as text, without characters of which a cut left only a part."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+    @F.pandas_udf("string")
+    def decode(part: pd.Series) -> pd.Series:
+        return part.map(lambda b: b.decode("utf-8", "ignore"))
+
+    return decode(kept)
