@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,14 +229,14 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 
 def front_code(keys: list[bytes]) -> tuple[bytes, bytes, bytes]:
-    """Sorted strings as shared lengths (u16), lengths of the rests (u16) and the rests."""
+    """Sorted strings as shared lengths (u16), lengths of the rests (u16) and the rests, compressed."""
     shared = [0] + [shared_length(a, b, 0) for a, b in zip(keys, keys[1:])] if keys else []
     rests = [k[n:] for k, n in zip(keys, shared)]
-    return np.array(shared, "<u2").tobytes(), np.array([len(r) for r in rests], "<u2").tobytes(), b"".join(rests)
+    return np.array(shared, "<u2").tobytes(), np.array([len(r) for r in rests], "<u2").tobytes(), zstandard.compress(b"".join(rests), 1)
 
 
 def front_coded(shared: bytes, sizes: bytes, rests: bytes) -> Iterator[tuple[int, bytes]]:
-    at = 0
+    at, rests = 0, zstandard.decompress(rests)
     for n, size in zip(np.frombuffer(shared, "<u2").tolist(), np.frombuffer(sizes, "<u2").tolist()):
         yield n, rests[at:at + size]
         at += size
@@ -264,7 +265,7 @@ def _sorted_runs(marked: DataFrame, units: int) -> DataFrame:
             for (unit, entries), part in zip(by_unit.items(), parts):
                 entries.sort()
                 keys, befores, docs, starts = zip(*entries)
-                rows.append((unit, *front_code(list(keys)), b"".join(befores), np.array([len(x) for x in befores], "u1").tobytes(),
+                rows.append((unit, *front_code(list(keys)), zstandard.compress(b"".join(befores), 1), np.array([len(x) for x in befores], "u1").tobytes(),
                              np.array(docs, "<i8").tobytes(), np.array(starts, "<i4").tobytes(), part.tobytes()))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 8)],
                                               names=[f.split()[0] for f in RUNS.split(", ")])
@@ -313,7 +314,8 @@ def _merge_unit(t: pa.Table) -> Iterator[pa.RecordBatch]:
     for run in range(t.num_rows):
         sizes = np.frombuffer(cols["before_sizes"][run], "u1").astype(np.int64)
         ends = np.cumsum(sizes).tolist()
-        befores.append([cols["befores"][run][e - n:e] for e, n in zip(ends, sizes.tolist())])
+        text = zstandard.decompress(cols["befores"][run])
+        befores.append([text[e - n:e] for e, n in zip(ends, sizes.tolist())])
     docs = np.concatenate([np.frombuffer(x, "<i8") for x in cols["docs"]])
     starts = np.concatenate([np.frombuffer(x, "<i4") for x in cols["starts"]]).astype(np.int64)
     offset = np.cumsum([0] + [len(b) for b in befores])
