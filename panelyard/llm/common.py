@@ -39,8 +39,8 @@ def running_totals(df: DataFrame, order: str, amount: str) -> DataFrame:
     placed in any, but one fixed, order. ``amount`` must not be null.
     """
     schema = T.StructType(df.schema.fields + [
-        T.StructField("part", T.IntegerType()), T.StructField("rows_here", T.LongType()),
-        T.StructField("amount_here", T.LongType())])
+        T.StructField("_part", T.IntegerType()), T.StructField("_rows_here", T.LongType()),
+        T.StructField("_amount_here", T.LongType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, rows, total = TaskContext.get().partitionId(), 0, 0
@@ -49,17 +49,17 @@ def running_totals(df: DataFrame, order: str, amount: str) -> DataFrame:
             ends = total + np.cumsum(size)
             yield pa.RecordBatch.from_arrays(
                 b.columns + [pa.array(np.full(len(size), part, np.int32)), pa.array(rows + np.arange(len(size))),
-                             pa.array(ends - size)], names=b.schema.names + ["part", "rows_here", "amount_here"])
+                             pa.array(ends - size)], names=b.schema.names + ["_part", "_rows_here", "_amount_here"])
             rows += len(size)
             total = int(ends[-1]) if len(size) else total
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     here = written(df.repartitionByRange(n, order).sortWithinPartitions(order).mapInArrow(add, schema), "running-totals")
-    before = parts_before(here.groupBy("part").agg(F.count("*").alias("n_rows"), F.sum(amount).alias("n_amount")),
-                          "part", {"n_rows": "rows_off", "n_amount": "amount_off"})
-    return (here.join(F.broadcast(before), "part")  # one row per partition of the range shuffle
-            .withColumn("rows_before", F.col("rows_here") + F.col("rows_off"))
-            .withColumn("amount_before", F.col("amount_here") + F.col("amount_off"))
+    before = parts_before(here.groupBy("_part").agg(F.count("*").alias("n_rows"), F.sum(amount).alias("n_amount")),
+                          "_part", {"n_rows": "_rows_off", "n_amount": "_amount_off"})
+    return (here.join(F.broadcast(before), "_part")  # one row per partition of the range shuffle
+            .withColumn("rows_before", F.col("_rows_here") + F.col("_rows_off"))
+            .withColumn("amount_before", F.col("_amount_here") + F.col("_amount_off"))
             .select(*df.columns, "rows_before", "amount_before"))
 
 

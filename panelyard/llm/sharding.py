@@ -15,8 +15,9 @@ def balanced_shards(df: DataFrame, order: str, size: str, shards: int) -> DataFr
     Cuts lie at equal fractions of the summed ``size``, and a row goes to the
     shard in which its middle byte falls, so a shard misses its target by half
     a row at each end at most. A row larger than a shard leaves the shards it
-    covers empty. ``size`` must be positive.
+    covers empty. ``size`` must be positive. Columns of ``df`` with the new names are replaced.
     """
+    df = df.drop("shard", "slot", "rows_before", "amount_before", "first_row")
     placed = running_totals(df, order, size)
     total = placed.agg(F.sum(size)).first()[0] or 1
     middle = (2 * F.col("amount_before") + F.col(size)).cast("decimal(38,0)")

@@ -23,6 +23,8 @@ from panelyard.llm.graph import connected_components
 
 #: Distinct fingerprints under one key that are compared directly; keys with more are split further.
 LARGE_KEY = 4096
+#: Tasks over which the documents of one fingerprint are spread when they get their group.
+SHARES = 16
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -148,7 +150,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     found = classes.join(linked.join(lowest, "component").select("fp", "lowest"), "fp", "left").select(
         "fp", F.coalesce("lowest", "first").alias("component_id"))
-    return marked.join(found, "fp").select(
+    dealt = found.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))  # many documents may have one fingerprint
+    return marked.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")).join(dealt, ["fp", "share"]).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

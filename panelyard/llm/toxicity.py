@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are made, one from toxic and one from ordinary
 text. A window of a text that toxic words run through compresses better with
-the first. Each word is written as an eight-byte code before compression, so a
+the first. Each word is written as an sixteen-byte code before compression, so a
 match is always a whole word and other text costs the same with both. The
 largest and typical differences over a document's windows become a score, whose
 weights are calibrated on labelled documents that the dictionaries have not seen.
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from panelyard.llm.common import read
 
-WINDOW_WORDS = 48
+WINDOW_WORDS = 32
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE = 4000
+#: Evidence (in nats) below which a word's uneven spread between the classes may be chance.
+CHANCE = 20
 DICTIONARY_SIZES = (10, 20, 40, 80, 160, 300, 600)
 
 
@@ -35,12 +37,12 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _coded(words: list[bytes]) -> bytes:
-    return b"".join(map(xxhash.xxh64_digest, words))
+    return b"".join(map(xxhash.xxh3_128_digest, words))
 
 
 def _compressor(terms: list[bytes]) -> zstandard.ZstdCompressor:
     """A compressor whose dictionary holds the codes of ``terms``, the most telling ones last, where zstd looks first."""
-    content = _coded(terms[::-1]) or bytes(8)
+    content = _coded(terms[::-1]) or bytes(16)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=1, dict_data=dictionary, write_content_size=False)
 
@@ -62,7 +64,7 @@ class ToxicityModel:
     def features(self, text: str | None) -> np.ndarray:
         """Best window, mean of the best three, mean of all, in bytes saved by the toxic dictionary, and a constant."""
         self._pair = self._pair or (_compressor(self.toxic), _compressor(self.ordinary))
-        coded, step = _coded(_words(text)), 8 * WINDOW_WORDS
+        coded, step = _coded(_words(text)), 16 * WINDOW_WORDS
         toxic, ordinary = (c.compress for c in self._pair)
         saved = sorted((len(ordinary(w)) - len(toxic(w)) for w in (
             coded[i:i + step] for i in range(0, len(coded), step))), reverse=True) or [0]
@@ -90,7 +92,7 @@ def _telling(own: list[str], other: list[str]) -> list[bytes]:
     a, b = spread(own), spread(other)
     na, nb = max(1, a.total()), max(1, b.total())
     gain = {w: n * math.log(n / na * nb / (b[w] + 1)) for w, n in a.items() if n >= 3 and n * nb > 3 * na * (b[w] + 1)}
-    return sorted(gain, key=lambda w: (-gain[w], w))
+    return sorted((w for w, g in gain.items() if g > CHANCE), key=lambda w: (-gain[w], w))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
