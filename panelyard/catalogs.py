@@ -91,7 +91,6 @@ def wide_measures(indicator_catalog: DataFrame) -> list[str]:
         indicator_catalog.where(F.col("wide_position").isNotNull())
         .groupBy("wide_position").agg(F.min("indicator").alias("indicator"))
         .orderBy("wide_position")
-        .limit(1000)
         .collect()
     )
     return [r["indicator"] for r in rows]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelyard.catalogs import KEY, WHO_ALIASES
@@ -106,7 +106,7 @@ def normalize_who(df: DataFrame, aliases: Mapping[str, Sequence[str]] = WHO_ALIA
 def normalize_worldbank(df: DataFrame, columns: Mapping[str, str] = WORLDBANK_COLUMNS) -> DataFrame:
     """World Bank table -> averaged observations; empty unless all four columns exist."""
     if df is None or any(src not in df.columns for src in columns.values()):
-        return empty_observations(df.sparkSession)
+        return empty_observations(SparkSession.active())
     base = resolve_by_position(df, dict(columns))
     return mean_per_key(clean_observations(base))
 

@@ -82,7 +82,7 @@ def repeatable_sample(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     while True:
         cand = (
             df.withColumn("_h", h).withColumn("_u", unit).where(F.col("_u") < F.lit(frac))
-            .dropDuplicates(cols).orderBy("_h", *cols).limit(n)
+            .dropDuplicates(cols).orderBy("_u", "_h", *cols).limit(n)
         )
         picked = cand.drop("_h", "_u")
         if frac >= 1.0 or picked.count() >= n:

@@ -65,9 +65,15 @@ def sdmx_observations(payloads: DataFrame, countries: DataFrame, year_min: int |
     return _clean(stacked, keep_null_values=True, year_min=year_min)
 
 
+def run_responses(payloads: DataFrame, source: str) -> DataFrame:
+    """The responses whose fetch times order a source's runs; for WHO only successful ones count."""
+    own = payloads.where(F.col("source") == F.lit(source))
+    return own.where(F.col("status") == 200) if source == "who" else own
+
+
 def batch_result(obs: DataFrame, payloads: DataFrame, source: str) -> DataFrame:
     """Keys with the mean of the last run holding them (runs ordered by first fetch, then id)."""
-    runs = payloads.where(F.col("source") == F.lit(source)).select("run_id", "fetched_at")
+    runs = run_responses(payloads, source).select("run_id", "fetched_at")
     ordered = attach_run_order(obs, runs)
     return latest_batch_mean(ordered, order=["run_started_at", "run_id"])
 
@@ -159,7 +165,7 @@ def batch_history(payloads: DataFrame, countries: DataFrame, year_min: int | Non
     parts = []
     for source in ("who", "worldbank", "sdmx"):
         obs = OBSERVATIONS[source](payloads, countries, year_min)
-        runs = payloads.where(F.col("source") == F.lit(source)).select("run_id", "fetched_at")
+        runs = run_responses(payloads, source).select("run_id", "fetched_at")
         ordered = attach_run_order(obs, runs)
         per_run = ordered.groupBy(*KEY, "run_id", "run_started_at").agg(
             F.count(F.lit(1)).alias("rows"), F.avg("value").alias("value"))

@@ -36,7 +36,6 @@ from panelyard.plans.inputs import Warehouse
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import STAGING
 from panelyard.session import fresh_dir, utc_now
-from panelyard.sources import jdbc
 from panelyard.sources.sdmx import (
     candidate_report, decode_body_weight, decode_health_accounts, decode_tax_rate, observation_rows,
 )
@@ -169,10 +168,8 @@ class Refresh:
         wide = self._output("integration_wide_sql")
         root = self.opt.export_root or f"{self.store.root}/export"
         publish.publish_parquet(self.spark, wide, root, self.opt.database, read_back=False)
-        url, driver = self.opt.jdbc_url, self.opt.jdbc_driver
-        if url is None:
-            url, driver = publish.embedded_url("reporting"), jdbc.DERBY_DRIVER
-        publish.publish_jdbc(wide, url, "country_year_wide", driver)
+        if self.opt.jdbc_url:
+            publish.publish_jdbc(wide, self.opt.jdbc_url, "country_year_wide", self.opt.jdbc_driver)
         self.rows["publish_spark"] = None
 
     # -- driver -----------------------------------------------------------------
@@ -246,7 +243,7 @@ class Refresh:
 def finished_steps(events: DataFrame, run_id: int) -> frozenset[str]:
     """Steps of ``run_id`` whose latest end event is OK (a bounded list of step names)."""
     latest = audit.fold_events(events.where(F.col("run_id") == F.lit(run_id)))
-    rows = latest.where(F.col("status") == "OK").select("step").distinct().limit(10_000).collect()
+    rows = latest.where((F.col("status") == "OK") & F.col("step").isin(*STEPS)).select("step").distinct().collect()
     return frozenset(r["step"] for r in rows)
 
 

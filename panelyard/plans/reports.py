@@ -39,7 +39,7 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         # one grouped count gives the three per-source staging tables (a handful of rows back)
         counts = {r["source"]: int(r["n"]) for r in
                   staged.where(staged["source"].isin(*sources)).groupBy("source").count()
-                  .withColumnRenamed("count", "n").limit(100).collect()}
+                  .withColumnRenamed("count", "n").collect()}
         rows += [(f"staged_obs_{s}", counts.get(s, 0)) for s in sources]
     for name in ("mart_rows", "country_list"):
         df = wh.optional(name)

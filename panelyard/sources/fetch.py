@@ -21,6 +21,8 @@ reads it, so a recomputed task never fetches twice. Rounds:
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -36,7 +38,6 @@ from panelyard.sources.sdmx import health_account_rows, response_summary
 
 Transport = Callable[[DataFrame], DataFrame]
 
-REQUEST_COLUMNS = ["source", "dataset", "indicator", "candidate_rank", "page", "request_url", "timeout_s"]
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("request_url", T.StringType()), T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
@@ -64,6 +65,10 @@ class Endpoints:
     all_countries: bool = False
 
 
+#: Requests without a first year start here.
+FIRST_YEAR = 1960
+
+
 def _fill(template: str, values: dict) -> F.Column:
     out = F.lit(template)
     for k, v in values.items():
@@ -83,8 +88,8 @@ def first_requests(catalog: DataFrame, countries: DataFrame, ep: Endpoints = End
     catalog) unless ``all_countries`` asks the service for every country.
     """
     codes = "all" if ep.all_countries else ";".join(
-        r["iso3"] for r in countries.select("iso3").orderBy("iso3").limit(100_000).collect())
-    first_year = F.coalesce(F.col("first_year").cast("string"), F.lit(""))
+        r["iso3"] for r in countries.select("iso3").orderBy("iso3").collect())
+    first_year = F.coalesce(F.col("first_year").cast("string"), F.lit(str(FIRST_YEAR)))
     who = catalog.where(F.col("source") == "who").select(
         "source", "dataset", "indicator", F.lit(0).alias("candidate_rank"), F.lit(1).alias("page"),
         _fill(ep.who, {"code": F.col("source_code")}).alias("request_url"), _timeout("who").alias("timeout_s"))
@@ -99,7 +104,7 @@ def first_requests(catalog: DataFrame, countries: DataFrame, ep: Endpoints = End
     sha = sha.select(
         "source", "dataset", "indicator", F.col("candidate_rank").cast("int"), F.lit(1).alias("page"),
         _fill(ep.sha, {"unit": F.col("unit"), "category": F.col("category"),
-                       "first_year": F.coalesce(F.col("first_year").cast("string"), F.lit(""))}).alias("request_url"),
+                       "first_year": F.coalesce(F.col("first_year").cast("string"), F.lit(str(FIRST_YEAR)))}).alias("request_url"),
         _timeout("sdmx").alias("timeout_s"))
     labelled = catalog.where(F.col("dataset").isin("body_weight", "ptr")).select(
         "source", "dataset", F.lit(None).cast("string").alias("indicator"), F.lit(0).alias("candidate_rank"),
@@ -112,12 +117,10 @@ def first_requests(catalog: DataFrame, countries: DataFrame, ep: Endpoints = End
             .unionByName(labelled)), sha
 
 
-def http_transport(max_parallel: int = 8, user_agent: str = "panelyard") -> Transport:
-    """Live GETs from executors, ``max_parallel`` tasks at a time."""
+def http_transport(max_parallel: int = 8, user_agent: str = "panelyard", opener: Callable = urllib.request.urlopen) -> Transport:
+    """Live GETs from executors, ``max_parallel`` tasks at a time; ``opener`` is called like ``urlopen``."""
 
     def fetch(batches):
-        import urllib.error
-        import urllib.request
         from datetime import datetime, timezone
 
         import pandas as pd
@@ -129,7 +132,7 @@ def http_transport(max_parallel: int = 8, user_agent: str = "panelyard") -> Tran
                 req = urllib.request.Request(url, headers={"User-Agent": user_agent})
                 try:
                     kwargs = {} if timeout is None or pd.isna(timeout) else {"timeout": float(timeout)}
-                    with urllib.request.urlopen(req, **kwargs) as r:
+                    with opener(req, **kwargs) as r:
                         status, body = int(r.status), r.read().decode("utf-8", errors="replace")
                 except urllib.error.HTTPError as e:
                     status, body, error = int(e.code), e.read().decode("utf-8", errors="replace"), f"HTTP {e.code}"
@@ -153,7 +156,7 @@ def recorded_transport(recorded: DataFrame) -> Transport:
 
     def run(requests: DataFrame) -> DataFrame:
         urls = requests.select("request_url").distinct()
-        j = urls.join(latest, "request_url", "left")
+        j = urls.join(latest.hint("merge"), "request_url", "left")  # bodies are never broadcast
         return j.select("request_url", "status", "body",
                         F.when(F.col("fetched_at").isNull(), F.lit("no recorded response")).otherwise(F.col("error")).alias("error"),
                         "fetched_at")
@@ -163,7 +166,8 @@ def recorded_transport(recorded: DataFrame) -> Transport:
 
 def _responses(requests: DataFrame, transport: Transport, run_id: int) -> DataFrame:
     resp = transport(requests)
-    j = requests.join(resp, "request_url", "left")
+    # A transport answers every URL; the requests (one per catalog entry and page) are the side to broadcast.
+    j = resp.join(bounded_broadcast(requests), "request_url")
     pid = F.xxhash64(F.lit(run_id), F.col("request_url"), F.col("candidate_rank"), F.col("page"))
     return j.select(pid.alias("payload_id"), F.lit(run_id).cast("long").alias("run_id"), "source", "dataset",
                     "indicator", F.col("candidate_rank").cast("int"), F.col("page").cast("int"),
@@ -190,7 +194,7 @@ def fetch_catalog(spark: SparkSession, catalog: DataFrame, countries: DataFrame,
     if len(more.limit(1).collect()):
         written.append(store.write("payloads_round_2", _responses(more, transport, run_id), tag=str(run_id)))
     ranks = [r["candidate_rank"] for r in sha_candidates.select("candidate_rank").distinct()
-             .where(F.col("candidate_rank") > 0).orderBy("candidate_rank").limit(1000).collect()]
+             .where(F.col("candidate_rank") > 0).orderBy("candidate_rank").collect()]
     for rank in ranks:
         pool = reduce(lambda a, b: a.unionByName(b), written)
         summary = response_summary(health_account_rows(pool, countries))

@@ -19,21 +19,14 @@ FETCH_SIZE = 20_000
 BATCH_SIZE = 10_000
 
 
-def _varchar_types(schema: T.StructType, width: int = 512) -> str:
-    return ", ".join(f"{f.name} VARCHAR({width})" for f in schema.fields if isinstance(f.dataType, T.StringType))
-
-
 def write_table(df: DataFrame, url: str, table: str, *, driver: str | None = None, mode: str = "overwrite",
-                first: Sequence[str] = (), batch_size: int = BATCH_SIZE, varchar_width: int = 512) -> None:
+                first: Sequence[str] = (), batch_size: int = BATCH_SIZE) -> None:
     """Overwrite ``table`` with ``df``, the ``first`` columns leading, in insert batches."""
     cols = list(first) + [c for c in df.columns if c not in first]
     out = df.select(*cols)
     w = out.write.mode(mode).format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
     if driver:
         w = w.option("driver", driver)
-    types = _varchar_types(out.schema, varchar_width)
-    if types:
-        w = w.option("createTableColumnTypes", types)
     w.save()
 
 

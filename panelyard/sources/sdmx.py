@@ -14,9 +14,9 @@ The decoders resolve the area and time indexes -- each must be a
 non-negative integer inside its code list, else the key is skipped -- and
 skip keys whose first value is null and keys of unlisted areas. A label
 index that is out of range gives a missing label (``unknown`` or
-``ptr_other``). A response in which a kept row has a period that is not a
-whole year (``2019-Q3``) or a value that is not a number is unusable as a
-whole. ``flatten_cubes`` reports every key, valid when every index is.
+``ptr_other``); in health-account cubes any index that does not fit skips the
+key. A response in which a kept row has a period that is not a whole year
+(``2019-Q3``) is unusable as a whole; a value that is not a number is null. ``flatten_cubes`` reports every key, valid when every index is.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ CUBE_BODY = (
 AREA, TIME = "REF_AREA", "TIME_PERIOD"
 BODY_WEIGHT_LABELS = ("MSRD", "SR")
 TAX_RATE_LABELS = ("AW67", "_Z")
-INDEX_PATTERN = r"^[0-9]{1,9}$"
+INDEX_PATTERN = r"^[0-9]+$"
 
 
 def parse_cubes(payloads: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -117,7 +117,7 @@ def explode_observations(cubes: DataFrame, carry: Sequence[str], keep: Sequence[
                         F.explode(F.when(cond, F.col("observations"))).alias("obs_key", "_vals"))
     parts = F.split(F.col("obs_key"), ":")
     valid = (F.size(parts) == F.size("dims")) & F.forall(
-        F.zip_with(parts, F.col("dims"), lambda p, d: p.rlike(INDEX_PATTERN) & (p.try_cast("int") < F.size(d.getField("values")))),
+        F.zip_with(parts, F.col("dims"), lambda p, d: p.rlike(INDEX_PATTERN) & (p.try_cast("long") < F.size(d.getField("values")))),
         lambda ok: F.coalesce(ok, F.lit(False)),
     )
     return rows.select(*carry, *keep, "dims", "obs_key", parts.alias("parts"),
@@ -143,7 +143,7 @@ def flatten_cubes(payloads: DataFrame) -> DataFrame:
 def index_ok(dims: Column, dim_pos: Column, part: Column) -> Column:
     """True when ``part`` is a non-negative integer inside the code list of dimension ``dim_pos``."""
     values = F.get(dims, dim_pos).getField("values")
-    ok = (dim_pos >= 0) & part.rlike(INDEX_PATTERN) & (part.try_cast("int") < F.size(values))
+    ok = (dim_pos >= 0) & part.rlike(INDEX_PATTERN) & (part.try_cast("long") < F.size(values))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -155,13 +155,14 @@ def code_for(dims: Column, dim_pos: Column, part: Column) -> Column:
 
 def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *, area_dim: Column, time_dim: Column,
                area_part, time_part, label_dim: Column | None = None,
-               label_must_parse: bool | Column = False) -> DataFrame:
+               label_must_parse: bool | Column = False, all_must_fit: bool | Column = False) -> DataFrame:
     """Observations with valid area and time indexes and a value, for listed areas.
 
     ``area_part`` and ``time_part`` pick the key part (a function of the
     split key) that indexes the area and time dimensions. A label index that
     is out of range gives a missing label; with ``label_must_parse`` a label
-    index that is not an integer skips the key.
+    index that is not an integer skips the key. With ``all_must_fit`` any
+    index that does not fit its code list does so.
     """
     keep = ["_area_dim", "_time_dim"] + (["_label_dim"] if label_dim is not None else [])
     c = cubes.withColumn("_area_dim", area_dim).withColumn("_time_dim", time_dim)
@@ -172,6 +173,7 @@ def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *,
     dims, parts = F.col("dims"), F.col("parts")
     a_part, t_part = area_part(parts), time_part(parts)
     cond = index_ok(dims, F.col("_area_dim"), a_part) & index_ok(dims, F.col("_time_dim"), t_part)
+    cond = cond & (F.col("valid") | ~(all_must_fit if isinstance(all_must_fit, Column) else F.lit(all_must_fit)))
     label = F.lit(None).cast("string")
     if label_dim is not None:
         l_part = F.get(parts, F.col("_label_dim"))
@@ -188,7 +190,7 @@ def _kept_rows(cubes: DataFrame, carry: Sequence[str], countries: DataFrame, *,
     )
     kept = allow_list(resolved, "area", countries, name_col="country")
     value = lenient_number(F.col("value_text"))
-    bad = ~F.coalesce(is_whole_year_text(F.col("period")), F.lit(False)) | value.isNull()
+    bad = ~F.coalesce(is_whole_year_text(F.col("period")), F.lit(False)) 
     return kept.select(*carry, "country", F.when(~bad, strip_edges(F.col("period")).try_cast("int")).alias("year"),
                        "label", value.alias("value"), bad.alias("bad"))
 
@@ -226,7 +228,7 @@ def observation_rows(payloads: DataFrame, countries: DataFrame) -> DataFrame:
         area_dim=dim_position(dims, AREA), time_dim=dim_position(dims, TIME),
         area_part=lambda parts: F.when(ds == "sha", F.get(parts, 0)).otherwise(F.get(parts, F.col("_area_dim"))),
         time_part=lambda parts: F.when(ds == "sha", F.get(parts, F.size(parts) - 1)).otherwise(F.get(parts, F.col("_time_dim"))),
-        label_dim=label, label_must_parse=(ds == "body_weight"),
+        label_dim=label, label_must_parse=(ds == "body_weight"), all_must_fit=(ds == "sha"),
     )
 
 
@@ -318,7 +320,7 @@ def fallback_rounds(payloads: DataFrame, countries: DataFrame) -> tuple[DataFram
     lineage stays one round deep; the loop runs once per candidate rank.
     """
     sha = payloads.where((F.col("source") == "sdmx") & (F.col("dataset") == "sha"))
-    ranks = [r["candidate_rank"] for r in sha.select("candidate_rank").distinct().orderBy("candidate_rank").limit(10_000).collect()]
+    ranks = [r["candidate_rank"] for r in sha.select("candidate_rank").distinct().orderBy("candidate_rank").collect()]
     pairs = sha.select("run_id", "indicator").distinct().checkpoint()
     resolved = None
     results = []

@@ -90,7 +90,7 @@ class PayloadIngest:
         parts = []
         for source in SOURCES:
             obs = ingest.OBSERVATIONS[source](payloads, self.countries, self.year_min)
-            runs = payloads.where(F.col("source") == source).groupBy("run_id").agg(
+            runs = ingest.run_responses(payloads, source).groupBy("run_id").agg(
                 F.min("fetched_at").alias("run_started_at"))
             means = obs.groupBy("run_id", *KEY).agg(F.avg("value").alias("value"))
             parts.append(means.join(bounded_broadcast(runs), "run_id").withColumn("source", F.lit(source)))
@@ -98,7 +98,8 @@ class PayloadIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*[f.name for f in API_PAYLOADS.fields])
-        if not self.land(batch, batch_id) and self.store.current_tag("run_means") == str(batch_id):
+        tables = ["run_means", *(f"staging_{s}" for s in SOURCES)]
+        if not self.land(batch, batch_id) and all(self.store.current_tag(t) == str(batch_id) for t in tables):
             return
         touched = batch.select("source", "run_id").distinct().checkpoint()
         landed = self.landed(touched)

@@ -173,8 +173,10 @@ def _rows(r, countries, kind):
             code = _code(dims, label, l_part)
         if a_code not in countries:
             continue
+        if kind == "sha" and (len(parts) != len(dims) or any(_code(dims, i, p) is None for i, p in enumerate(parts))):
+            continue
         v = num(first)
-        bad = v is None or not INT_TEXT.match(period.strip())
+        bad = not INT_TEXT.match(period.strip())
         out.append((countries[a_code], None if bad else int(period.strip()), code, v, bad))
     return out
 
