@@ -10,16 +10,21 @@ file is, is found by encoding probe texts both ways.
 from __future__ import annotations
 
 import os
+import struct
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 PROBE = "Ab cd. x's\t\n 12 É ét\x0b...a, (b)!?\x0c don't - ß,ü. I'LL"
 
+LAST_LATIN = "\u024f"
+
 
 class TextEncoder:
     """``encoder(text)`` gives the ids of a text as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 900_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = _Pieces(self.tokenizer, remembered)
         self.by_piece = self.whole(PROBE) == b"".join(map(self.pieces.__getitem__, PROBE.encode().split()))
@@ -31,23 +36,27 @@ class TextEncoder:
         if not text:
             return b""
         if self.by_piece:
-            return b"".join(map(self.pieces.__getitem__, text.encode().split()))
+            data = text.encode()
+            if self.pieces.plain and b"<" not in data:  # special tokens are told by case
+                data = data.lower()
+            return b"".join(map(self.pieces.__getitem__, data.split()))
         return self.whole(text)
 
 
 class _Pieces(dict):
     """Ids of space-separated pieces, filled on first use and emptied when full.
 
-    A piece of lower-case ASCII letters passes normaliser and pre-tokenizer
-    unchanged in tokenizers for which ``plain`` holds, so the model alone
-    encodes it; a full stop or comma after a word is then a token of its own.
-    Special tokens are looked for in the text as written.
+    Lower-case letters pass normaliser and pre-tokenizer unchanged in tokenizers
+    for which ``plain`` holds, so the model alone encodes them; a full stop or
+    comma after a word is then a token of its own. Special tokens are looked for
+    in the text as written.
     """
 
     def __init__(self, tokenizer: Tokenizer, limit: int):
         super().__init__()
         self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         norm, pre = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.plain = bool(norm and pre and norm.normalize_str("Probe") == "probe"
                           and [w for w, _ in pre.pre_tokenize_str("probe.")] == ["probe", "."])
@@ -59,29 +68,36 @@ class _Pieces(dict):
         return ids
 
     def encode(self, piece: bytes) -> bytes:
-        lower = piece.lower()
-        if self.plain and not any(s in lower for s in self.special):
-            if lower != piece:
-                return self[lower]
-            if piece.isalpha():
-                return pack_ids([t.id for t in self.model.tokenize(piece.decode())])
-            if len(piece) > 1 and piece[-1:] in b".," and piece[:-1].decode().isalpha():
-                return self[piece[:-1]] + self[piece[-1:]]
+        word = piece.lower()
+        if self.plain and not (b"<" in word and any(s in word for s in self.special)):
+            if word.isalpha() or word.decode().isalpha():
+                return self.word(word)
+            if len(word) > 1 and word[-1:] in b".," and word[:-1].decode().isalpha():
+                return (self.get(word[:-1]) or self.word(word[:-1])) + self[word[-1:]]
         return pack_ids(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
 
+    def word(self, word: bytes) -> bytes:
+        """Ids of letters only. Lower-case Latin ones are in normal form already and need the model alone."""
+        text = word.decode()
+        if not word.isascii():
+            if max(text) > LAST_LATIN or text.lower() != text or not is_normalized("NFC", text):
+                return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            text = self.bytes.pre_tokenize_str(text)[0][0]
+        return pack_ids([t.id for t in self.model.tokenize(text)])
+
 
 def pack_ids(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _encoders: dict[str, TextEncoder] = {}
 
 
-def encoder_for(path: str) -> TextEncoder:
-    """The worker's encoder of a tokenizer file, kept between tasks."""
+def encoder_for(path: str, remembered: int = 900_000) -> TextEncoder:
+    """The worker's encoder of a tokenizer file, kept between tasks; each remembered piece takes about 200 bytes."""
     if path not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _encoders[path] = TextEncoder(path)
+        _encoders[path] = TextEncoder(path, remembered)
     return _encoders[path]
 
 
