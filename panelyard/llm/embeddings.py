@@ -6,6 +6,7 @@ another. Lists that are full of links above the threshold are enlarged from
 round to round. Recall is audited against an exhaustive search for sampled
 vectors, and the search goes on from new projections while it falls short.
 What the graph connects is then compared exactly, in blocks of bounded size.
+Equal vectors are one node throughout, however many rows carry them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SLACK = 0.004
 BLOCK = 1024
 AUDITED = 1000
 TARGET_RECALL = 0.97
+#: Tasks over which the rows of one vector are spread.
+SHARES = 16
 
 
 def unit_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
@@ -163,15 +166,16 @@ def exact_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
     """Links within each group of ``groups`` (``node``, ``component``), compared in double precision.
 
     A group is dealt into blocks of about ``BLOCK`` vectors and each pair of blocks
-    is one unit of work. Per vector and unit: ``id``, ``n`` (links found) and ``near``,
+    is one unit of work. A vector counts as many links as it has ``copies``.
+    Per vector and unit: ``id``, ``n`` (links found) and ``near``,
     the vectors it is tied to so that all links' ends stay connected.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = (groups.join(sizes, "component").join(vectors.select("id", "unit"), F.col("node") == F.col("id"))
+    rows = (groups.join(sizes, "component").join(vectors.select("id", "unit", "copies"), F.col("node") == F.col("id"))
             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     rows = rows.select("component", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
-                       "own", "id", "unit")
+                       "own", "id", "unit", "copies")
 
     def compare(t: pa.Table) -> Iterator[pa.RecordBatch]:
         x, ids, own = _matrix(t["unit"], np.float64), t["id"].to_numpy(), t["own"].to_numpy()
@@ -190,7 +194,7 @@ def exact_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
                 fresh[found] = False
                 near[at] = ids[found].tolist()
                 front.extend(found)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1)), pa.array(near, pa.list_(pa.int64()))],
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ t["copies"].to_numpy()), pa.array(near, pa.list_(pa.int64()))],
                                          names=["id", "n", "near"])
 
     return (rows.repartition("component", "lo", "hi").sortWithinPartitions("component", "lo", "hi")
@@ -231,9 +235,14 @@ def near_vectors(df: DataFrame, threshold: float = 0.98, id_col: str = "vec_id",
     Vectors of equal, non-null label link at a cosine of ``threshold`` or more.
     ``n_links`` counts the others linked directly, ``component_id`` is the smallest
     id reachable by links, and ``kept`` marks the row that carries it. Vectors that
-    cannot be compared, and empty tables, have no links. Ids are expected to be unique.
+    cannot be compared, and empty tables, have no links. Equal vectors of one label
+    always link. Ids are expected to be unique.
     """
-    vectors = written(unit_vectors(df, id_col, vector_col, label_col), "unit-vectors")
+    members = written(unit_vectors(df, id_col, vector_col, label_col).withColumn("same", F.md5("unit"))
+                      .withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")), "unit-vectors")
+    shares = members.groupBy("label", "same", "share").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    classes = written(shares.groupBy("label", "same").agg(F.min("id").alias("id"), F.sum("copies").alias("copies")), "vector-classes")
+    vectors = written(members.select("id", "label", "unit", "half").join(classes.select("id", "copies"), "id"), "distinct-vectors")
     lists = None
     for seed in range(4):
         edges = projected_neighbours(vectors, seed)
@@ -247,8 +256,12 @@ def near_vectors(df: DataFrame, threshold: float = 0.98, id_col: str = "vec_id",
     links = written(exact_links(vectors, groups, threshold), "vector-links")
     counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))
     parts = connected_components(links.select(F.col("id").alias("a"), F.explode("near").alias("b")), "a", "b")
-    return (df.select(F.col(id_col).cast("long").alias("vec_id")).join(counts, F.col("vec_id") == F.col("id"), "left")
-            .join(parts, F.col("vec_id") == F.col("node"), "left")
+    placed = classes.join(counts, "id", "left").join(parts, F.col("id") == F.col("node"), "left").select(
+        "label", "same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component"))
+    found = (members.select("id", "label", "same", "share")
+             .join(shares.select("label", "same", "share").join(placed, ["label", "same"]), ["label", "same", "share"]))
+    return (df.select(F.col(id_col).cast("long").alias("vec_id")).join(found, F.col("vec_id") == F.col("id"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are made, one from toxic and one from ordinary
 text. A window of a text that toxic words run through compresses better with
-the first. Each word is written as an sixteen-byte code before compression, so a
+the first. Each word is written as a sixteen-byte code before compression, so a
 match is always a whole word and other text costs the same with both. The
 largest and typical differences over a document's windows become a score, whose
 weights are calibrated on labelled documents that the dictionaries have not seen.
