@@ -125,30 +125,25 @@ def ingest_sdmx_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest_job(spark, base_dir, "sdmx")
 
 
-def audited_ingest(run_log, prefix: str, extract, transform, load, year_min: int | None = YEAR_MIN):
+def audited_ingest(run_log, prefix: str, extract, transform, load, store: SnapshotStore,
+                   year_min: int | None = YEAR_MIN, stored: bool = False):
     """Run any extract, transform and load callables as three audited steps.
 
     ``extract()`` returns a DataFrame; ``transform(df)`` returns the cleaned
     observations, to which the year floor is applied; ``load(df)`` writes
-    them and returns what it wrote. Row counts are observed on each result
-    (one action each), and each step records a start and an end event.
+    them and returns what it wrote. The extract is written to ``store`` before
+    anything reads it, so a fetching one runs once; ``stored`` says that it
+    is a stored table already. Each step records a start and an end event.
     """
-    from pyspark.sql import Observation
-
-    def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-        obs = Observation(name)
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
     with run_log.step(f"extract_{prefix}") as h:
-        extracted = extract()
+        extracted = extract() if stored else store.write(f"extract_{prefix}", extract())
         h.rows_out = int(extracted.count())
     with run_log.step(f"transform_{prefix}", rows_in=h.rows_out) as t:
-        cleaned = year_window(transform(extracted), year_min)
-        t.rows_out = int(cleaned.count())
+        batch = store.write(f"transform_{prefix}", year_window(transform(extracted), year_min))
+        t.rows_out = int(batch.count())
     with run_log.step(f"load_{prefix}", rows_in=t.rows_out) as step:
-        written, obs = counted(cleaned, f"load_{prefix}_{run_log.run_id}")
-        result = load(written)
-        step.rows_out = int(obs.get.get("rows", 0)) if obs.get else int(result.count())
+        result = load(batch)
+        step.rows_out = t.rows_out
     return result
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck_rows, same_rows
-from panelyard.plans import cleaning, lookups, marts, reports, staging
+from panelyard.plans import cleaning, lookups, marts, rebuild, reports, staging
 
 CASES = {
     "run_log_latest": (reports.run_log_latest, reports.RUN_LOG_LATEST_SQL),
@@ -37,6 +37,8 @@ CASES = {
     "coverage_gaps": (reports.coverage_gaps, reports.COVERAGE_GAPS_SQL),
     "catalog_coverage": (reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
     "wide_profile": (reports.wide_profile, reports.WIDE_PROFILE_SQL),
+    "source_convergence": (rebuild.source_convergence, rebuild.SOURCE_CONVERGENCE_SQL),
+    "national_pharma_spend": (rebuild.national_pharma_spend, rebuild.NATIONAL_PHARMA_SPEND_SQL),
 }
 
 
