@@ -66,6 +66,10 @@ class Rebuild(Refresh):
     def extract(self, source: str) -> DataFrame:
         return self._write(f"extract_{source}", landed_observations(self.wh, source))
 
+    def _rows_in(self, step: str) -> int | None:
+        kind, _, source = step.partition("_")
+        return int(self.wh.table(LANDED[source][0]).count()) if kind == "extract" else super()._rows_in(step)
+
     def transform(self, source: str) -> DataFrame:
         table, _, landed_at = LANDED[source]
         runs = self.wh.table(table).groupBy(F.col("run_id").alias("_run")).agg(F.min(landed_at).alias("run_started_at"))

@@ -170,12 +170,15 @@ class Refresh:
         publish.publish_parquet(self.spark, wide, root, self.opt.database, read_back=False)
         if self.opt.jdbc_url:
             publish.publish_jdbc(wide, self.opt.jdbc_url, "country_year_wide", self.opt.jdbc_driver)
-        self.rows["publish_spark"] = None
+        self.store.write("publish_profile", publish.profile(wide), tag=self.tag)
+        self.rows["publish_spark"] = self._rows_of("integration_wide_sql")
 
     # -- driver -----------------------------------------------------------------
 
     def _rows_in(self, step: str) -> int | None:
         kind, _, source = step.partition("_")
+        if kind == "extract":
+            return int(self.wh.table("api_payloads").where(F.col("source") == source).count())
         if kind == "transform":
             return self._rows_of(f"extract_{source}")
         if kind == "load":
@@ -186,7 +189,7 @@ class Refresh:
             return int(self._staged_input().count())
         if step == "integration_wide_sql":
             return int(self._long_input().count())
-        return None
+        return self._rows_of("integration_wide_sql")
 
     def _run_step(self, step: str) -> None:
         rows_in = self._rows_in(step)

@@ -2,7 +2,7 @@
 
 A request is ``(run_id, indicator)`` with pages numbered from 1; a body is
 ``[meta, records]``. Pages are read in order up to the first page that is
-absent, failed (status not 200 or not a JSON array) or without records
+absent, failed (status not 200, not a JSON array or one of over two elements) or without records
 (element 1 missing, null or empty); later pages are ignored. When that stop
 page is a failed one the whole request gives nothing -- a failure on any read
 page loses the indicator of that run and nothing else.
@@ -37,7 +37,8 @@ def _parsed_pages(payloads: DataFrame) -> DataFrame:
     # list is told from the text alone; only pages that are read parse their records.
     no_records = rec_text.isNull() | ~rec_text.startswith("[") | (rec_text == F.lit("[]"))
     state = (
-        F.when(F.col("status").isNull() | (F.col("status") != F.lit(200)) | F.col("_arr").isNull(), F.lit(PAGE_FAILED))
+        F.when(F.col("status").isNull() | (F.col("status") != F.lit(200)) | F.col("_arr").isNull() | (F.size("_arr") > 2),
+               F.lit(PAGE_FAILED))
         .when((F.size("_arr") < 2) | no_records, F.lit(PAGE_CUT))
         .otherwise(F.lit(PAGE_OK))
     )
