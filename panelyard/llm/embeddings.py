@@ -3,8 +3,11 @@
 A neighbour graph starts from vectors that lie close in sorted random
 projections, and is refined by comparing the neighbours of each vector with one
 another. Lists that are full of links above the threshold are enlarged from
-round to round. Recall is audited against an exhaustive search for sampled
-vectors, and the search goes on from new projections while it falls short.
+round to round. The search is repeated from new projections, each vector then
+listing its closest neighbours outside the group it is connected with apart from
+those inside, so that many close copies do not hide a weaker link to another
+group. It ends when it connects nothing more and an exhaustive search for sampled
+vectors confirms its recall.
 What the graph connects is then compared exactly, in blocks of bounded size.
 Equal vectors are one node throughout, however many rows carry them.
 """
@@ -12,6 +15,7 @@ Equal vectors are one node throughout, however many rows carry them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +66,13 @@ def _matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.stack([np.frombuffer(v, dtype) for v in column.to_pylist()])
 
 
-def _edges(a: np.ndarray, b: np.ndarray, sim: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sim.astype(np.float32))], names=["a", "b", "sim"])
+def _edges(a: np.ndarray, b: np.ndarray, sim: np.ndarray, inside: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sim.astype(np.float32)), pa.array(inside)],
+                                      names=["a", "b", "sim", "inside"])
 
 
-EDGES = "a long, b long, sim float"
+#: ``inside`` tells that both ends belong to one group already.
+EDGES = "a long, b long, sim float, inside boolean"
 
 
 def projected_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
@@ -87,7 +93,7 @@ def projected_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
             for t in range(PROJECTIONS):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(b.num_rows, t, np.int32)), b.column(1), pa.array(size), pa.array(code[t]), b.column(0),
-                     b.column(2)], names=["projection", "label", "size", "code", "id", "half"])
+                     b.column(2), b.column(3)], names=["projection", "label", "size", "code", "id", "half", "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -96,7 +102,8 @@ def projected_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
             t = t.combine_chunks()
             if t.num_rows > NEIGHBOURS:
                 before = t.slice(t.num_rows - NEIGHBOURS).to_batches()[0]
-            ids, group = t["id"].to_numpy(), list(zip(*(t[c].to_pylist() for c in ("projection", "label", "size"))))
+            ids, home = t["id"].to_numpy(), t["home"].to_numpy()
+            group = list(zip(*(t[c].to_pylist() for c in ("projection", "label", "size"))))
             new = np.cumsum([0, *(x != y for x, y in zip(group, group[1:]))]) if group else np.zeros(0, int)
             for run in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(new)) + 1):
                 if len(run) < 2:
@@ -105,19 +112,23 @@ def projected_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
                 for lag in range(1, min(NEIGHBOURS + 1, len(run))):
                     sim = (x[lag:] * x[:-lag]).sum(axis=1)
                     a, c = ids[run[lag:]], ids[run[:-lag]]
-                    yield _edges(np.concatenate([a, c]), np.concatenate([c, a]), np.concatenate([sim, sim]))
+                    inside = home[run[lag:]] == home[run[:-lag]]
+                    yield _edges(*(np.concatenate(pair) for pair in ((a, c), (c, a), (sim, sim), (inside, inside))))
 
     order = ["projection", "label", "size", "code", "id"]
     n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (vectors.select("id", "label", "half")
-            .mapInArrow(project, "projection int, label string, size long, code long, id long, half binary")
+    return (vectors.select("id", "label", "half", "home")
+            .mapInArrow(project, "projection int, label string, size long, code long, id long, half binary, home long")
             .repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(compare, EDGES))
 
 
 def best_lists(edges: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The ``NEIGHBOURS`` closest of each vector; a list full of links above the threshold grows to ``width``."""
-    best = Window.partitionBy("a").orderBy(F.desc("sim"), "b")
-    return (edges.groupBy("a", "b").agg(F.max("sim").alias("sim")).withColumn("rank", F.row_number().over(best))
+    """The ``NEIGHBOURS`` closest of each vector inside its group, and as many outside.
+
+    A list full of links above the threshold grows to ``width``.
+    """
+    best = Window.partitionBy("a", "inside").orderBy(F.desc("sim"), "b")
+    return (edges.groupBy("a", "b", "inside").agg(F.max("sim").alias("sim")).select("a", "b", "sim", "inside").withColumn("rank", F.row_number().over(best))
             .where((F.col("rank") <= NEIGHBOURS) | ((F.col("rank") <= width) & (F.col("sim") >= threshold))).drop("rank"))
 
 
@@ -129,18 +140,20 @@ def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame) -> DataFrame:
     """
     around = lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).union(lists.select("b", "a")).distinct()
     groups = around.groupBy("centre").agg(F.ceil(F.count("*") / 64).alias("groups"))
-    worst = lists.groupBy("a").agg(F.min("sim").alias("worst"))
+    worst = lists.groupBy("a").agg(*(F.coalesce(F.min(F.when(side, F.col("sim"))), F.lit(-2.0)).cast("float").alias(name)
+                                     for side, name in ((F.col("inside"), "worst_inside"), (~F.col("inside"), "worst_outside"))))
     rows = (around.join(groups, "centre").withColumn("part", F.pmod(F.xxhash64("id", "centre"), "groups"))
-            .join(vectors.select("id", "half").join(worst, F.col("id") == F.col("a")), "id")
-            .select("centre", "part", "id", "worst", "half"))
+            .join(vectors.select("id", "half", "home").join(worst, F.col("id") == F.col("a")), "id")
+            .select("centre", "part", "id", "worst_inside", "worst_outside", "half", "home"))
 
     def compare(t: pa.Table) -> Iterator[pa.RecordBatch]:
         if t.num_rows > 1:
-            x, ids, least = _matrix(t["half"], np.float16).astype(np.float32), t["id"].to_numpy(), t["worst"].to_numpy()
+            x, ids, home = _matrix(t["half"], np.float16).astype(np.float32), t["id"].to_numpy(), t["home"].to_numpy()
+            inside = home[:, None] == home[None, :]
             sim = x @ x.T
             np.fill_diagonal(sim, -2)
-            i, j = np.nonzero(sim > least[:, None])
-            yield _edges(ids[i], ids[j], sim[i, j])
+            i, j = np.nonzero(sim > np.where(inside, t["worst_inside"].to_numpy()[:, None], t["worst_outside"].to_numpy()[:, None]))
+            yield _edges(ids[i], ids[j], sim[i, j], inside[i, j])
 
     return (rows.repartition("centre", "part").sortWithinPartitions("centre", "part")
             .mapInArrow(_merged(grouped(2, compare)), EDGES))
@@ -202,7 +215,7 @@ def exact_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
 
 
 def audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """The share of all links of up to ``AUDITED`` sampled vectors whose ends ``groups`` connects."""
+    """The share of up to ``AUDITED`` sampled vectors with links that ``groups`` connects with all they link to."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "unit").collect()
     by_kind: dict = {}
     for i, label, unit in sample:
@@ -224,10 +237,17 @@ def audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
     true = vectors.select("id", "label", "unit").mapInArrow(search, "a long, b long")
     ends = groups.select("node", "component")
     found = (true.join(ends.toDF("a", "of_a"), "a", "left").join(ends.toDF("b", "of_b"), "b", "left")
-             .agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first())
+             .groupBy("b").agg(F.every(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))).alias("whole"))
+             .agg(F.count("*"), F.count_if("whole")).first())
     return found[1] / found[0] if found[0] else 1.0
 
 
+def _placed(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """``vectors`` with the group each belongs to as ``home``: its own id where it is alone."""
+    return (vectors.join(groups, F.col("id") == F.col("node"), "left")
+            .select(*vectors.columns, F.coalesce("component", "id").alias("home")))
+
+
 def near_vectors(df: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
@@ -243,15 +263,23 @@ def near_vectors(df: DataFrame, threshold: float = 0.98, id_col: str = "vec_id",
     shares = members.groupBy("label", "same", "share").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = written(shares.groupBy("label", "same").agg(F.min("id").alias("id"), F.sum("copies").alias("copies")), "vector-classes")
     vectors = written(members.select("id", "label", "unit", "half").join(classes.select("id", "copies"), "id"), "distinct-vectors")
-    lists = None
-    for seed in range(4):
-        edges = projected_neighbours(vectors, seed)
-        lists = written(best_lists(edges if lists is None else edges.union(lists), threshold, NEIGHBOURS), "lists")
+    lists = groups = None
+    connected = 0
+    for seed in count():
+        placed = vectors.withColumn("home", F.col("id")) if groups is None else _placed(vectors, groups)
+        edges = projected_neighbours(placed, seed)
+        if lists is not None:
+            ends = placed.select("id", "home")
+            edges = edges.union(lists.drop("inside").join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b")
+                                .select("a", "b", "sim", F.col("of_a") == F.col("of_b")))
+        lists = written(best_lists(edges, threshold, NEIGHBOURS), "lists")
         for r in range(ROUNDS):
-            found = neighbours_of_neighbours(vectors, lists)
+            found = neighbours_of_neighbours(placed, lists)
             lists = written(best_lists(lists.union(found), threshold, NEIGHBOURS << (r + 1)), "lists")
-        groups = connected_components(lists.where(F.col("sim") >= threshold - SLACK), "a", "b")
-        if audit(vectors, groups, threshold) >= TARGET_RECALL:
+        near = lists.where(F.col("sim") >= threshold - SLACK).select("a", "b")
+        groups = connected_components(near if groups is None else near.union(groups), "a", "b")
+        before, connected = connected, groups.where("node != component").count()
+        if connected == before and audit(vectors, groups, threshold) >= TARGET_RECALL:
             break
     links = written(exact_links(vectors, groups, threshold), "vector-links")
     counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))

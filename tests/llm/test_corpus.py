@@ -224,6 +224,27 @@ def test_near_vectors(spark):
     assert embeddings.near_vectors(df.limit(0)).count() == 0
 
 
+def test_weaker_links_between_groups_of_close_copies(spark):
+    rng = np.random.default_rng(8)
+
+    def turned(v, cosine):
+        x = rng.standard_normal(64)
+        x -= x @ v * v
+        return cosine * v + np.sqrt(1 - cosine ** 2) * x / np.linalg.norm(x)
+
+    rows = []
+    for _ in range(20):
+        first = turned(np.eye(64)[0], 0)
+        for centre in (first, turned(first, 0.986)):
+            rows += [turned(centre, 0.9995) for _ in range(30)]
+    x = np.stack(rows)
+    linked = x @ x.T >= 0.98
+    np.fill_diagonal(linked, False)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(df).collect()}
+    assert got == {i: (int(linked[i].sum()), i // 60 * 60) for i in range(len(rows))}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Made-up captures of invented hosts.
     def row(i, url, at, status, tag, body=None):
