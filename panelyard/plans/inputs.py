@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,8 @@ class Warehouse:
         """Stored staging rows of one source, in the staging schema."""
         return (self.table("staged_obs").where(F.col("source") == F.lit(source))
                 .select("country", "year", "indicator", "value", "load_ts"))
+
+    def staged_besides(self, sources: Sequence[str]) -> DataFrame:
+        """Stored staging rows of every source not in ``sources``, with their source."""
+        return (self.table("staged_obs").where(~F.col("source").isin(*sources))
+                .select("country", "year", "indicator", "value", "load_ts", "source"))

@@ -81,6 +81,9 @@ class Rebuild(Refresh):
         current = self.store.read(f"staging_{source}", STAGING)
         return current if current is not None else self.spark.createDataFrame([], STAGING)
 
+    def _other_staging(self) -> None:
+        return None
+
     def _stored_long(self) -> DataFrame:
         current = self.store.read("long_mart")
         return current if current is not None else self.spark.createDataFrame([], LONG_MART)

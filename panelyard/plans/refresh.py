@@ -106,7 +106,8 @@ class Refresh:
     def _staged_input(self) -> DataFrame:
         if self.opt.staged is not None:
             return self.opt.staged
-        return stack_by_name([self._stored_staging(s).withColumn("source", F.lit(s)) for s in SOURCES])
+        return stack_by_name([*(self._stored_staging(s).withColumn("source", F.lit(s)) for s in SOURCES),
+                              self._other_staging()])
 
     def _rows_of(self, step: str) -> int | None:
         if step not in self.rows:
@@ -118,6 +119,10 @@ class Refresh:
         current = self.store.read(f"staging_{source}", STAGING)
         return current if current is not None else self.wh.staged(source)
 
+    def _other_staging(self) -> DataFrame | None:
+        """Staged rows of sources that no step fetches; they reach the long mart as they are."""
+        return self.wh.staged_besides(SOURCES)
+
     def _stored_long(self) -> DataFrame:
         current = self.store.read("long_mart")
         return current if current is not None else self.wh.table("mart_rows")

@@ -20,3 +20,23 @@ def test_steps_record_rows_in_and_out(spark, data_root):
     assert got["extract_worldbank"][1] == read_table(spark, base, "api_payloads").where("source = 'worldbank'").count()
     assert got["publish_spark"] == ("OK", wide, wide)
     assert store.read("publish_profile").first()["rows"] == wide
+
+
+def test_long_mart_keeps_staged_rows_of_other_sources(spark, data_root):
+    class WithSurvey(Warehouse):
+        """Also holds a made-up observation of a source that no step fetches."""
+
+        def table(self, name):
+            df = super().table(name)
+            if name != "staged_obs":
+                return df
+            extra = df.limit(1).selectExpr(*(f"{new} as {c}" if (new := {
+                "source": "'survey'", "country": "'MADE UP LAND'", "year": "2001", "indicator": "'made_up'", "value": "5.0"}.get(c))
+                else c for c in df.columns))
+            return df.unionByName(extra)
+
+    root = fresh_dir(spark, "test-other-sources")
+    store = SnapshotStore(spark, root)
+    Refresh(spark, WithSurvey(spark, f"{data_root}/sf0.001"), store, RunLog(spark, root)).run_only(("integration_long",))
+    got = store.read("long_mart").where("indicator = 'made_up'").select("country", "value", "source").collect()
+    assert [tuple(r) for r in got] == [("MADE UP LAND", 5.0, "survey")]
