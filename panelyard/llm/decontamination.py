@@ -67,12 +67,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
     hint = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else lambda df: df
 
     halves = {n: (n + 1) // 2 for n in lengths}
-    folded = words(F.lower("text"))  # also folds other capitals: it may let more documents through, never fewer
+    folded = words(plain_case(F.col("text")))  # as the windows: the lower case of a Greek sigma depends on what follows
     screen = docs.select("doc_id", folded.alias("ws")).select(
         "doc_id", F.size("ws").cast("long").alias("n_words"),
         F.array(*(_runs(F.col("ws"), h, n - h + 1) for n, h in halves.items())).cast("array<array<bigint>>").alias("runs"))
     screened = written(screen, "document-runs")
-    runs = wanted.select(F.split(F.lower("window"), " ").alias("ws"), "length").select(F.explode(F.flatten(F.array(
+    runs = wanted.select(F.split("window", " ").alias("ws"), "length").select(F.explode(F.flatten(F.array(
         *(F.when(F.col("length") == n, _runs(F.col("ws"), h, 1)).otherwise(F.array().cast("array<bigint>"))
           for n, h in halves.items())).cast("array<array<bigint>>"))).alias("run")).distinct()
     likely = (screened.select("doc_id", F.explode(F.flatten("runs")).alias("run")).join(hint(runs), "run", "left_semi")

@@ -224,6 +224,13 @@ def test_near_vectors(spark):
     assert embeddings.near_vectors(df.limit(0)).count() == 0
 
 
+def test_benchmark_passages_in_greek_capitals(spark):
+    text = " ".join(f"ΟΔΟΣ.{c}Β" for c in "ΑΓΔΕΖΗΘ")
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = decontamination.benchmark_hits(df, df.withColumnRenamed("doc_id", "item_id")).first()
+    assert (got.n_words, [tuple(s) for s in got.spans], got["items"]) == (14, [(1, 13), (2, 13)], ["1"])
+
+
 def test_weaker_links_between_groups_of_close_copies(spark):
     rng = np.random.default_rng(8)
 
