@@ -86,10 +86,13 @@ def normalize_who(df: DataFrame, aliases: Mapping[str, Sequence[str]] = WHO_ALIA
                   default_indicator: str = "unknown") -> DataFrame:
     """WHO table -> averaged observations.
 
-    Country, year and value are taken from the first present alias; a
-    missing country or year column is an error, a missing value column gives
-    an empty table, a missing indicator column gives ``default_indicator``.
+    Country, year and value are taken from the first present alias. No table
+    (``None``) or a missing value column gives an empty one; a missing country or
+    year column is an error, a missing indicator column gives
+    ``default_indicator``.
     """
+    if df is None:
+        return empty_observations(SparkSession.active())
     cols = df.columns
     picked = {t: pick_first_present(cols, aliases[t]) for t in ("country", "year", "value", "indicator")}
     for t in ("country", "year"):
@@ -112,7 +115,9 @@ def normalize_worldbank(df: DataFrame, columns: Mapping[str, str] = WORLDBANK_CO
 
 
 def normalize_sdmx(df: DataFrame, columns: Mapping[str, str] = SDMX_COLUMNS) -> DataFrame:
-    """SDMX table -> observations averaged per key, null values kept."""
+    """SDMX table -> observations averaged per key, null values kept; no table (``None``) gives an empty one."""
+    if df is None:
+        return empty_observations(SparkSession.active())
     mapping = {}
     for target, src in columns.items():
         if src in df.columns:

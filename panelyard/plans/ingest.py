@@ -176,4 +176,4 @@ def staging_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from panelyard.plans.inputs import Warehouse
 
     wh = Warehouse(spark, base_dir)
-    return batch_history(wh.payloads, wh.countries)
+    return batch_history(wh.responses("source in ('who', 'worldbank', 'sdmx')"), wh.countries)

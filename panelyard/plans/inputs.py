@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyard.sources.payloads import spread
+from panelyard.sources.payloads import parsed_responses, spread
 from panelyard.sources.tables import read_optional, read_table
 
 
@@ -37,6 +37,10 @@ class Warehouse:
     def payloads(self) -> DataFrame:
         return spread(self.table("api_payloads"))
 
+    def responses(self, condition: str) -> DataFrame:
+        """The stored responses that meet ``condition``, each parsed once into ``doc``."""
+        return parsed_responses(self.payloads.where(condition))
+
     def staged(self, source: str) -> DataFrame:
         """Stored staging rows of one source, in the staging schema."""
         return (self.table("staged_obs").where(F.col("source") == F.lit(source))

@@ -164,7 +164,7 @@ def refresh_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source, fetch run and series: how many years the latest observation trails the fetch year."""
     wh = Warehouse(spark, base_dir)
-    p, c = wh.payloads, wh.countries
+    p, c = wh.responses("source is not null"), wh.countries
     cubes = sdmx.materialized_rows(p, c)
     decoded = {"who": [who.decode_who(p.where(F.col("source") == "who"), c)], "worldbank": [worldbank.decode_worldbank(p, c)],
                "sdmx": [decode(p, c, cubes) for decode in (sdmx.decode_health_accounts, sdmx.decode_body_weight, sdmx.decode_tax_rate)]}

@@ -130,9 +130,9 @@ class Refresh:
     # -- steps ------------------------------------------------------------------
 
     def extract(self, source: str) -> DataFrame:
-        p, c = self.wh.payloads, self.wh.countries
+        p, c = self.wh.responses(f"source = '{source}'"), self.wh.countries
         if source == "who":
-            rows = decode_who(p.where(F.col("source") == "who"), c)
+            rows = decode_who(p, c)
         elif source == "worldbank":
             rows = decode_worldbank(p, c)
         else:

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from panelyard.operators.joins import bounded_broadcast
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import API_PAYLOADS
+from panelyard.sources.payloads import parsed_responses, with_documents
 from panelyard.sources.sdmx import health_account_rows, response_summary
 
 Transport = Callable[[DataFrame], DataFrame]
@@ -174,10 +175,14 @@ def _responses(requests: DataFrame, transport: Transport, run_id: int) -> DataFr
                     F.col("status").cast("int"), "body", "error", "request_url", "fetched_at")
 
 
+def declared_pages(doc: F.Column) -> F.Column:
+    """The page count that a World Bank response declares in its first element; null when there is none."""
+    return F.try_variant_get(doc, "$[0].pages", "int")
+
+
 def _later_pages(first: DataFrame, catalog: DataFrame, countries: DataFrame, ep: Endpoints) -> DataFrame:
-    meta = F.from_json(F.get(F.from_json("body", "array<string>"), 0), "struct<pages: int>")
-    declared = first.where((F.col("source") == "worldbank") & (F.col("status") == 200)).select(
-        "indicator", "request_url", meta.getField("pages").alias("pages")).where(F.col("pages") > 1)
+    answers = with_documents(first.where((F.col("source") == "worldbank") & (F.col("status") == 200)))
+    declared = answers.select("indicator", "request_url", declared_pages(F.col("doc")).alias("pages")).where(F.col("pages") > 1)
     pages = declared.select("indicator", "request_url", F.explode(F.sequence(F.lit(2), F.col("pages"))).alias("page"))
     url = F.regexp_replace(F.col("request_url"), r"([?&]page=)1(&|$)", F.concat(F.lit("$1"), F.col("page").cast("string"), F.lit("$2")))
     return pages.select(F.lit("worldbank").alias("source"), F.lit("wdi").alias("dataset"), "indicator",
@@ -190,13 +195,14 @@ def fetch_catalog(spark: SparkSession, catalog: DataFrame, countries: DataFrame,
     """All rounds of requests for the catalog; returns the stored payload table of this run."""
     first, sha_candidates = first_requests(catalog, countries, ep)
     written = [store.write("payloads_round_1", _responses(first, transport, run_id), tag=str(run_id))]
+    accounts = [parsed_responses(written[0].where("dataset = 'sha'"))]
     more = _later_pages(written[0], catalog, countries, ep)
     if len(more.limit(1).collect()):
         written.append(store.write("payloads_round_2", _responses(more, transport, run_id), tag=str(run_id)))
     ranks = [r["candidate_rank"] for r in sha_candidates.select("candidate_rank").distinct()
              .where(F.col("candidate_rank") > 0).orderBy("candidate_rank").collect()]
     for rank in ranks:
-        pool = reduce(lambda a, b: a.unionByName(b), written)
+        pool = reduce(lambda a, b: a.unionByName(b), accounts)
         summary = response_summary(health_account_rows(pool, countries))
         resolved = summary.where(F.col("usable") & (F.col("rows") > 0)).select("indicator").distinct()
         todo = sha_candidates.where(F.col("candidate_rank") == rank).join(
@@ -205,5 +211,6 @@ def fetch_catalog(spark: SparkSession, catalog: DataFrame, countries: DataFrame,
             continue
         reqs = todo.select("source", "dataset", "indicator", "candidate_rank", "page", "request_url", "timeout_s")
         written.append(store.write(f"payloads_rank_{rank}", _responses(reqs, transport, run_id), tag=str(run_id)))
+        accounts.append(parsed_responses(written[-1]))
     out = reduce(lambda a, b: a.unionByName(b), written)
     return out.select(*[f.name for f in API_PAYLOADS.fields])

@@ -1,17 +1,25 @@
 """Stored HTTP responses: one row per response, ``body`` as JSON text.
 
 Responses are always stored before they are decoded, so a recomputed task
-never re-fetches; decoders read the payload table with its declared schema.
+never re-fetches. ``parsed_responses`` turns the text into a variant column,
+``doc``, once; every decoder then takes the parts it needs from the stored
+variant. Decoders given rows with a ``body`` parse that instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelyard.operators.joins import bounded_broadcast
+from panelyard.session import fresh_dir
+
+#: Numbers that JSON lacks but services write; they count as null.
+NOT_A_NUMBER = r"(?<=[:\[,]\s{0,9})(NaN|-?Infinity)(?=\s*[,\]}])"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def spread(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -26,6 +34,41 @@ def spread(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return payloads.repartition(n) if payloads.rdd.getNumPartitions() < n else payloads
 
 
+def parse_body(body: Column) -> Column:
+    """JSON text as a variant; null when it is not complete JSON."""
+    unusual = body.contains("NaN") | body.contains("Infinity")
+    return F.try_parse_json(F.when(unusual, F.regexp_replace(body, NOT_A_NUMBER, "null")).otherwise(body))
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession):
+    """While inside, an object that repeats a key parses, with the key's last value."""
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
+def with_documents(payloads: DataFrame) -> DataFrame:
+    """Responses with ``doc``, the parsed body, in place of ``body``."""
+    if "doc" in payloads.columns:
+        return payloads
+    with repeated_keys_allowed(payloads.sparkSession):  # read when the column is resolved
+        return payloads.withColumn("doc", parse_body(F.col("body"))).drop("body")
+
+
+def parsed_responses(payloads: DataFrame) -> DataFrame:
+    """Responses with ``doc``, each body parsed once and written to a new shared folder."""
+    if "doc" in payloads.columns:
+        return payloads
+    spark, path = payloads.sparkSession, fresh_dir(payloads.sparkSession, "responses")
+    parsed = with_documents(spread(payloads))
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def ok_responses(payloads: DataFrame) -> DataFrame:
     """Responses with HTTP status 200."""
     return payloads.where(F.col("status") == F.lit(200))

@@ -5,7 +5,7 @@ A cube body holds ``data.dataSets[0].observations``, a map from keys
 .observation``, the code list of each dimension. Each key part indexes the
 code list of the dimension at its position; the value is element 0.
 
-Decoding is built-in expressions only: ``from_json`` to typed structs,
+Decoding is built-in expressions only: ``try_variant_get`` to typed parts,
 ``explode`` of the observation map, ``split`` of the key and ``get`` into the
 code lists. One response is parsed by one task; parallelism comes from many
 responses.
@@ -29,14 +29,10 @@ from pyspark.sql import functions as F
 from panelyard.functions.numbers import is_whole_year_text, lenient_number
 from panelyard.functions.text import strip_edges
 from panelyard.operators.joins import bounded_broadcast, allow_list
-from panelyard.sources.payloads import ok_responses
+from panelyard.sources.payloads import ok_responses, with_documents
 
-CUBE_BODY = (
-    "struct<data: struct<"
-    "dataSets: array<struct<observations: map<string, array<string>>>>, "
-    "structures: array<struct<dimensions: struct<observation: "
-    "array<struct<id: string, values: array<struct<id: string>>>>>>>>>"
-)
+OBSERVATIONS = "map<string, array<string>>"
+DIMENSIONS = "array<struct<id: string, values: array<struct<id: string>>>>"
 
 AREA, TIME = "REF_AREA", "TIME_PERIOD"
 BODY_WEIGHT_LABELS = ("MSRD", "SR")
@@ -46,10 +42,9 @@ INDEX_PATTERN = r"^[0-9]+$"
 
 def parse_cubes(payloads: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Per payload: ``observations`` map and ``dims`` list; ``parsed`` when both exist."""
-    j = F.from_json("body", CUBE_BODY)
-    p = payloads.select(*carry, j.alias("_j"))
-    obs = F.get(F.col("_j.data.dataSets"), 0).getField("observations")
-    dims = F.get(F.col("_j.data.structures"), 0).getField("dimensions").getField("observation")
+    p = with_documents(payloads)
+    obs = F.try_variant_get("doc", "$.data.dataSets[0].observations", OBSERVATIONS)
+    dims = F.try_variant_get("doc", "$.data.structures[0].dimensions.observation", DIMENSIONS)
     out = p.select(*carry, obs.alias("observations"), dims.alias("dims"))
     return out.withColumn("parsed", F.col("observations").isNotNull() & F.col("dims").isNotNull())
 

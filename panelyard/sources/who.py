@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from panelyard.functions.numbers import lenient_number, lenient_year
 from panelyard.operators.joins import allow_list
-from panelyard.sources.payloads import ok_responses
+from panelyard.sources.payloads import ok_responses, with_documents
 
-WHO_BODY = "struct<value: array<map<string, string>>>"
+WHO_RECORDS = "array<map<string, string>>"
 
 
 def _present(records: Column, first: str, second: str) -> Column:
@@ -27,7 +27,7 @@ def _present(records: Column, first: str, second: str) -> Column:
 
 def who_records(payloads: DataFrame, carry: tuple[str, ...] = ("payload_id", "run_id", "indicator")) -> DataFrame:
     """One row per record of each 200 response: code, year and value text."""
-    p = ok_responses(payloads).select(*carry, F.from_json("body", WHO_BODY).getField("value").alias("_recs"))
+    p = with_documents(ok_responses(payloads)).select(*carry, F.try_variant_get("doc", "$.value", WHO_RECORDS).alias("_recs"))
     p = p.select(
         *carry, "_recs",
         _present(F.col("_recs"), "SpatialDim", "SpatialDimKey").alias("_ck"),

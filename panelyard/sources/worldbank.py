@@ -2,8 +2,8 @@
 
 A request is ``(run_id, indicator)`` with pages numbered from 1; a body is
 ``[meta, records]``. Pages are read in order up to the first page that is
-absent, failed (status not 200, not a JSON array or one of over two elements) or without records
-(element 1 missing, null or empty); later pages are ignored. When that stop
+absent, failed (status not 200 or not a JSON array) or without records
+(element 1 missing, null or empty); later pages and elements are ignored. When that stop
 page is a failed one the whole request gives nothing -- a failure on any read
 page loses the indicator of that run and nothing else.
 
@@ -19,27 +19,20 @@ from pyspark.sql import functions as F
 
 from panelyard.functions.numbers import lenient_number, lenient_year
 from panelyard.operators.joins import allow_list, bounded_broadcast
+from panelyard.sources.payloads import with_documents
 
-WB_RECORDS = "array<struct<countryiso3code: string, date: string, value: string>>"
 REQUEST = ("run_id", "indicator")
 
 PAGE_OK, PAGE_CUT, PAGE_FAILED = 0, 1, 2
 
 
 def _parsed_pages(payloads: DataFrame) -> DataFrame:
-    p = payloads.where(F.col("source") == F.lit("worldbank")).select(
-        "payload_id", "run_id", "indicator", "page", "status", "fetched_at",
-        F.from_json("body", "array<string>").alias("_arr"),
-    )
-    rec_text = F.get(F.col("_arr"), 1)
-    records = F.from_json(rec_text, WB_RECORDS)
-    # Element 1 comes back as compact JSON text, so a missing, null, non-list or empty record
-    # list is told from the text alone; only pages that are read parse their records.
-    no_records = rec_text.isNull() | ~rec_text.startswith("[") | (rec_text == F.lit("[]"))
+    p = with_documents(payloads.where(F.col("source") == F.lit("worldbank")))
+    elements = F.try_variant_get("doc", "$", "array<variant>")
+    records = F.try_variant_get("doc", "$[1]", "array<variant>")
     state = (
-        F.when(F.col("status").isNull() | (F.col("status") != F.lit(200)) | F.col("_arr").isNull() | (F.size("_arr") > 2),
-               F.lit(PAGE_FAILED))
-        .when((F.size("_arr") < 2) | no_records, F.lit(PAGE_CUT))
+        F.when(F.col("status").isNull() | (F.col("status") != F.lit(200)) | elements.isNull(), F.lit(PAGE_FAILED))
+        .when(records.isNull() | (F.size(records) == 0), F.lit(PAGE_CUT))
         .otherwise(F.lit(PAGE_OK))
     )
     return p.select("payload_id", "run_id", "indicator", "page", "fetched_at", state.alias("state"),
@@ -78,9 +71,9 @@ def decode_worldbank(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     # filter on parsed columns that the optimizer could push below the parse.
     recs = read.select(*REQUEST, "page", "fetched_at", F.explode("_records").alias("_r")).select(
         *REQUEST, "page", "fetched_at",
-        F.col("_r.countryiso3code").alias("code"),
-        lenient_year(F.col("_r.date")).alias("year"),
-        lenient_number(F.col("_r.value")).alias("value"),
+        F.try_variant_get("_r", "$.countryiso3code", "string").alias("code"),
+        lenient_year(F.try_variant_get("_r", "$.date", "string")).alias("year"),
+        lenient_number(F.try_variant_get("_r", "$.value", "string")).alias("value"),
     ).where(F.col("value").isNotNull())
     kept = allow_list(recs, "code", countries, name_col="country")
     return kept.select("run_id", "indicator", "country", "year", "value", "page", "fetched_at")
