@@ -8,7 +8,6 @@ training document; the weights from a bounded sample of each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ FEATURES = 1 << 15
 #: About how many documents of each language the weights are fitted on.
 PER_LANGUAGE = 1500
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +60,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = _softmax(self.logits(text) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())

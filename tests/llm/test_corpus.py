@@ -190,7 +190,7 @@ def test_language_on_held_out_texts(spark, docs, empty):
     table = spark.createDataFrame(rows[:200] + [(900, None, "aa"), (901, "12", None)], "doc_id long, text string, lang string")
     model = language.train(table)
     assert all(model.predict(t)[0] == k for _, t, k in rows[200:])
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 !") == model.predict("½ ² ①") == ("und", 0.0)
     got = docs.select(language.identify(model, F.col("text")).alias("found")).select("found.*").collect()
     assert len(got) == len(ROWS) and all(0 <= r.score <= 1 for r in got)
     nothing = language.train(empty.select("doc_id", "text", F.lit(None).cast("string").alias("lang")))
