@@ -96,9 +96,15 @@ def ingest_source(source: str, payloads: DataFrame, countries: DataFrame, stored
     return upsert_staging(stored, latest, load_ts or utc_now())
 
 
-def write_staging(store: SnapshotStore, source: str, merged: DataFrame) -> DataFrame:
-    """Write a staging snapshot, checked for a unique non-null key."""
-    return store.write(f"staging_{source}", merged, key=STAGING_KEY)
+def load_staging(store: SnapshotStore, source: str, stored: DataFrame | None, latest: DataFrame, load_ts: datetime,
+                 tag: str | None = None) -> DataFrame:
+    """Upsert a stored batch into a source's staging table, rewriting only the years that the batch holds.
+
+    ``stored`` are the rows to start from where ``store`` has no such table yet.
+    The new rows are checked for a unique non-null key before they count.
+    """
+    batch = with_load_ts(latest, load_ts).select(*[f.name for f in STAGING.fields])
+    return store.upsert(f"staging_{source}", stored, batch, F.col("year"), STAGING_KEY, tag=tag)
 
 
 def _ingest_job(spark: SparkSession, base_dir: str, source: str) -> DataFrame:

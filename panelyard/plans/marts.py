@@ -66,17 +66,28 @@ def choose_sources(staged: DataFrame, year_min: int | None = YEAR_MIN,
     return pick_by_priority(cand, KEY, ("value", "source"), priority)
 
 
+def long_batch(staged: DataFrame, year_min: int | None = YEAR_MIN, load_ts: datetime | None = None,
+               priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
+    """The chosen rows as a batch for the long mart, with one load timestamp."""
+    return with_load_ts(choose_sources(staged, year_min, priority), load_ts or utc_now()).select(*LONG_COLUMNS)
+
+
 def merge_long_mart(stored: DataFrame | None, staged: DataFrame, year_min: int | None = YEAR_MIN,
                     load_ts: datetime | None = None, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """Chosen keys insert or overwrite value, source and load_ts; other stored rows stay."""
-    batch = with_load_ts(choose_sources(staged, year_min, priority), load_ts or utc_now()).select(*LONG_COLUMNS)
+    batch = long_batch(staged, year_min, load_ts, priority)
     if stored is not None:
         stored = stored.select(*LONG_COLUMNS)
     return keyed_upsert(stored, batch, list(KEY))
 
 
-def write_long_mart(store: SnapshotStore, merged: DataFrame) -> DataFrame:
-    return store.write("long_mart", merged, key=list(KEY), required=["source"])
+def load_long_mart(store: SnapshotStore, stored: DataFrame | None, batch: DataFrame, tag: str | None = None) -> DataFrame:
+    """Upsert a stored batch into the long mart, rewriting only the years that the batch holds.
+
+    ``stored`` are the rows to start from where ``store`` has no long mart yet.
+    """
+    start = None if stored is None else stored.select(*LONG_COLUMNS)
+    return store.upsert("long_mart", start, batch, F.col("year"), list(KEY), required=["source"], tag=tag)
 
 
 def build_long_mart(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def audited_landed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     store, log, now = SnapshotStore(spark, root), RunLog(spark, root), utc_now()
     for source, clean in (("who", normalize_who), ("worldbank", normalize_worldbank), ("sdmx", normalize_sdmx)):
         def load(batch: DataFrame, source: str = source) -> DataFrame:
-            return ingest.write_staging(store, source, ingest.upsert_staging(wh.staged(source), batch, now, materialized_batch=True))
+            return ingest.load_staging(store, source, wh.staged(source), batch, now)
 
         table = wh.table(LANDED[source][0])
         ingest.audited_ingest(log, source, lambda table=table: table, clean, load, store, YEAR_MIN, stored=True)

@@ -123,10 +123,6 @@ class Refresh:
         """Staged rows of sources that no step fetches; they reach the long mart as they are."""
         return self.wh.staged_besides(SOURCES)
 
-    def _stored_long(self) -> DataFrame:
-        current = self.store.read("long_mart")
-        return current if current is not None else self.wh.table("mart_rows")
-
     # -- steps ------------------------------------------------------------------
 
     def extract(self, source: str) -> DataFrame:
@@ -151,8 +147,7 @@ class Refresh:
 
     def load(self, source: str) -> DataFrame:
         batch = self._output(f"transform_{source}")
-        merged = ingest.upsert_staging(self._stored_staging(source), batch, self.load_ts, materialized_batch=True)
-        snap = self.store.write(f"staging_{source}", merged, key=list(KEY), tag=self.tag)
+        snap = ingest.load_staging(self.store, source, self.wh.staged(source), batch, self.load_ts, self.tag)
         self.rows[f"load_{source}"] = self._rows_of(f"transform_{source}")
         return snap
 
@@ -161,8 +156,10 @@ class Refresh:
         return self._write("integration_dim_country", merged, key=["iso3"], lengths={"iso3": 3})
 
     def long_mart(self) -> DataFrame:
-        merged = marts.merge_long_mart(self._stored_long(), self._staged_input(), self.opt.year_min, self.load_ts)
-        return self._write("integration_long", merged, key=list(KEY), required=["source"])
+        batch = self.store.write("long_batch", marts.long_batch(self._staged_input(), self.opt.year_min, self.load_ts), tag=self.tag)
+        snap = marts.load_long_mart(self.store, self.wh.table("mart_rows"), batch, self.tag)
+        self.rows["integration_long"] = int(snap.count())
+        return snap
 
     def wide_mart(self) -> DataFrame:
         measures = wide_measures(self.wh.catalog)
@@ -249,10 +246,10 @@ class Refresh:
 
 
 def finished_steps(events: DataFrame, run_id: int) -> frozenset[str]:
-    """Steps of ``run_id`` whose latest end event is OK (a bounded list of step names)."""
-    latest = audit.fold_events(events.where(F.col("run_id") == F.lit(run_id)))
-    rows = latest.where((F.col("status") == "OK") & F.col("step").isin(*STEPS)).select("step").distinct().collect()
-    return frozenset(r["step"] for r in rows)
+    """Steps of ``run_id`` whose latest end event is OK; a step that failed when it was repeated is not finished."""
+    ends = events.where((F.col("run_id") == F.lit(run_id)) & (F.col("kind") == "end") & F.col("step").isin(*STEPS))
+    latest = ends.groupBy("step").agg(F.max_by("status", F.struct("event_ts", "event_id")).alias("status"))
+    return frozenset(r["step"] for r in latest.where("status = 'OK'").collect())
 
 
 def run_steps(spark: SparkSession, base_dir: str, label: str, steps: tuple[str, ...],
@@ -283,20 +280,21 @@ def resume(spark: SparkSession, base_dir: str, store: SnapshotStore, run_log: Ru
 def refresh_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the latest stopped run of the stored audit events, then restart it.
 
-    The stored events name the first step that run must redo; the refresh is
-    run up to that step under the same run id (so the steps it finished are
-    finished here too), then resumed from its own audit events. The result
-    equals a full refresh over the same inputs.
+    The refresh is run under the same run id up to the first step that the
+    stored events do not show as finished, then resumed from its own audit
+    events. The result equals a full refresh over the same inputs.
     """
     wh = Warehouse(spark, base_dir)
-    stopped = audit.stopped_runs(audit.fold_events(wh.table("step_events")))
+    events = wh.table("step_events")
+    stopped = audit.stopped_runs(audit.fold_events(events))
     row = stopped.orderBy(F.col("run_id").desc()).limit(1).collect()
     run_id = int(row[0]["run_id"]) if row else None
-    redo = row[0]["redo_step"] if row else None
+    finished = finished_steps(events, run_id) if row else frozenset()
+    redo = next((s for s in STEPS if s not in finished), None) if row else None
     root = fresh_dir(spark, "restart")
     store = SnapshotStore(spark, root)
     run_log = RunLog(spark, root, run_id=run_id)
     options = RefreshOptions()
     first = Refresh(spark, wh, store, run_log, options)
-    first.run(stop_before=redo if redo in STEPS else None)
+    first.run(stop_before=redo)
     return resume(spark, base_dir, store, run_log, options)

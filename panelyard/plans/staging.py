@@ -11,7 +11,7 @@ from panelyard.operators.normalize import normalize_sdmx
 from panelyard.operators.revisions import latest_revision as latest_per_key
 from panelyard.operators.revisions import source_disagreement as disagreement
 from panelyard.operators.union import split_by_source, stack_by_name, tag_sources
-from panelyard.plans.ingest import upsert_staging, write_staging
+from panelyard.plans.ingest import load_staging
 from panelyard.plans.inputs import Warehouse
 from panelyard.plans.marts import choose_sources
 from panelyard.plans.store import SnapshotStore
@@ -62,10 +62,9 @@ def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def staging_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned SDMX rows merged as one batch into the stored SDMX staging rows."""
     wh = Warehouse(spark, base_dir)
-    batch = normalize_sdmx(wh.table("sdmx_rows"))
-    merged = upsert_staging(wh.staged("sdmx"), batch, utc_now())
     store = SnapshotStore(spark, fresh_dir(spark, "staging_upsert"))
-    return write_staging(store, "sdmx", merged)
+    batch = store.write("batch_sdmx", normalize_sdmx(wh.table("sdmx_rows")))
+    return load_staging(store, "sdmx", wh.staged("sdmx"), batch, utc_now())
 
 
 # -- reference SQL (DuckDB dialect) over the same tables ----------------------

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from panelyard.plans.audit import RunLog
 from panelyard.plans.inputs import Warehouse
-from panelyard.plans.refresh import Refresh
+from panelyard.plans.refresh import Refresh, finished_steps
 from panelyard.plans.store import SnapshotStore
 from panelyard.session import fresh_dir
 from panelyard.sources.tables import read_table
@@ -40,3 +42,15 @@ def test_long_mart_keeps_staged_rows_of_other_sources(spark, data_root):
     Refresh(spark, WithSurvey(spark, f"{data_root}/sf0.001"), store, RunLog(spark, root)).run_only(("integration_long",))
     got = store.read("long_mart").where("indicator = 'made_up'").select("country", "value", "source").collect()
     assert [tuple(r) for r in got] == [("MADE UP LAND", 5.0, "survey")]
+
+
+def test_the_last_attempt_at_a_step_tells_whether_it_is_finished(spark):
+    log = RunLog(spark, fresh_dir(spark, "test-attempts"))
+    for step, works in (("load_who", False), ("load_who", True), ("load_sdmx", True), ("load_sdmx", False), ("extract_who", True)):
+        if works:
+            with log.step(step):
+                pass
+        else:
+            with pytest.raises(RuntimeError), log.step(step):
+                raise RuntimeError("made-up failure for the test")
+    assert finished_steps(log.events(), log.run_id) == {"load_who", "extract_who"}
