@@ -23,7 +23,7 @@ from panelyard.operators.upsert import keyed_upsert, latest_batch_mean, with_loa
 from panelyard.plans.store import SnapshotStore
 from panelyard.schemas import STAGING
 from panelyard.session import utc_now
-from panelyard.sources.payloads import attach_run_order
+from panelyard.sources.payloads import attach_run_order, request_name
 from panelyard.sources.sdmx import decode_body_weight, decode_health_accounts, decode_tax_rate, materialized_rows
 from panelyard.sources.who import decode_who
 from panelyard.sources.worldbank import decode_worldbank
@@ -31,38 +31,42 @@ from panelyard.sources.worldbank import decode_worldbank
 STAGING_KEY = list(KEY)
 
 
-def _clean(rows: DataFrame, *, keep_null_values: bool, year_min: int | None) -> DataFrame:
+def _clean(rows: DataFrame, *, keep_null_values: bool, year_min: int | None, extra: tuple[str, ...] = ()) -> DataFrame:
     out = rows.select(
         country_key(F.col("country")).alias("country"), F.col("year").cast("int").alias("year"),
         indicator_key(F.col("indicator")).alias("indicator"), F.col("value").cast("double").alias("value"),
-        "run_id",
+        "run_id", *extra,
     )
     subset = STAGING_KEY + ([] if keep_null_values else ["value"])
     return year_window(out.dropna(subset=subset), year_min)
 
 
+def _requested(rows: DataFrame, dataset: str | None = None) -> DataFrame:
+    return rows.withColumn("request", request_name(F.lit(dataset).cast("string"), F.col("indicator")))
+
+
 def who_observations(payloads: DataFrame, countries: DataFrame, year_min: int | None = YEAR_MIN) -> DataFrame:
-    """Cleaned WHO rows with their ``run_id``, before batching."""
+    """Cleaned WHO rows with their ``run_id`` and ``request``, before batching."""
     rows = decode_who(payloads.where(F.col("source") == "who"), countries)
-    return _clean(rows, keep_null_values=False, year_min=year_min)
+    return _clean(_requested(rows), keep_null_values=False, year_min=year_min, extra=("request",))
 
 
 def worldbank_observations(payloads: DataFrame, countries: DataFrame, year_min: int | None = YEAR_MIN) -> DataFrame:
-    """Cleaned World Bank rows of read pages with their ``run_id``."""
+    """Cleaned World Bank rows of read pages with their ``run_id`` and ``request``."""
     rows = decode_worldbank(payloads, countries)
-    return _clean(rows, keep_null_values=False, year_min=year_min)
+    return _clean(_requested(rows), keep_null_values=False, year_min=year_min, extra=("request",))
 
 
 def sdmx_observations(payloads: DataFrame, countries: DataFrame, year_min: int | None = YEAR_MIN) -> DataFrame:
     """Health-account, body-weight and tax-rate rows stacked by name; null values kept."""
-    cols = ["run_id", "country", "year", "indicator", "value"]
+    cols = ["run_id", "country", "year", "indicator", "value", "request"]
     rows = materialized_rows(payloads, countries)
     stacked = stack_by_name([
-        decode_health_accounts(payloads, countries, rows).select(*cols),
-        decode_body_weight(payloads, countries, rows).select(*cols),
-        decode_tax_rate(payloads, countries, rows).select(*cols),
+        _requested(decode_health_accounts(payloads, countries, rows)).select(*cols),
+        _requested(decode_body_weight(payloads, countries, rows), "body_weight").select(*cols),
+        _requested(decode_tax_rate(payloads, countries, rows), "ptr").select(*cols),
     ])
-    return _clean(stacked, keep_null_values=True, year_min=year_min)
+    return _clean(stacked, keep_null_values=True, year_min=year_min, extra=("request",))
 
 
 def run_responses(payloads: DataFrame, source: str) -> DataFrame:

@@ -19,6 +19,8 @@ from panelyard.session import fresh_dir
 
 #: Numbers that JSON lacks but services write; they count as null.
 NOT_A_NUMBER = r"(?<=[:\[,]\s{0,9})(NaN|-?Infinity)(?=\s*[,\]}])"
+#: Datasets requested as one cube with all their series.
+CUBE_REQUESTS = ("body_weight", "ptr")
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -69,6 +71,14 @@ def parsed_responses(payloads: DataFrame) -> DataFrame:
     return spark.read.schema(parsed.schema).parquet(path)
 
 
+def request_name(dataset: Column, indicator: Column) -> Column:
+    """What a response answers, within its source and run: an indicator, or a whole body-weight or tax-rate cube.
+
+    Responses of one request are read together, as its pages or fallback candidates.
+    """
+    return F.when(dataset.isin(*CUBE_REQUESTS), F.concat(F.lit("*"), dataset)).otherwise(F.coalesce(indicator, F.lit("")))
+
+
 def ok_responses(payloads: DataFrame) -> DataFrame:
     """Responses with HTTP status 200."""
     return payloads.where(F.col("status") == F.lit(200))

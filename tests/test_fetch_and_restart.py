@@ -67,7 +67,7 @@ def test_health_account_keys_need_every_index(spark):
     assert sorted(tuple(r) for r in got) == [(2001, 2.0), (2002, None)]
 
 
-@pytest.mark.parametrize("broken", ["run_means", "staging_who", "staging_sdmx"])
+@pytest.mark.parametrize("broken", ["request_sums_batch", "request_sums", "staging_who", "staging_sdmx"])
 def test_a_replayed_batch_completes_what_a_crash_left(spark, data_root, broken):
     base = f"{data_root}/sf0.001"
     batch, countries, stored = (read_table(spark, base, t) for t in ("api_payloads", "country_list", "staged_obs"))
@@ -77,17 +77,21 @@ def test_a_replayed_batch_completes_what_a_crash_left(spark, data_root, broken):
 
     clean, crashed = job(), job()
     clean.process(batch, 0)
-    write = crashed.store.write
+    writers = {w: getattr(crashed.store, w) for w in ("write", "write_parts")}
 
-    def fail(name, *args, **kwargs):
-        if name == broken:
-            raise RuntimeError("made-up crash")
-        return write(name, *args, **kwargs)
+    def failing(write):
+        def fail(name, *args, **kwargs):
+            if name == broken:
+                raise RuntimeError("made-up crash")
+            return write(name, *args, **kwargs)
+        return fail
 
-    crashed.store.write = fail
+    for w, write in writers.items():
+        setattr(crashed.store, w, failing(write))
     with pytest.raises(RuntimeError):
         crashed.process(batch, 0)
-    crashed.store.write = write
+    for w, write in writers.items():
+        setattr(crashed.store, w, write)
     crashed.process(batch, 0)
 
     def rows(j):
