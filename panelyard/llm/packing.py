@@ -174,6 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limit: int = 20
                     [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
                                                                 pa.binary(), pa.int32(), pa.int64()))],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "part", "rank_here"])
+        encoder.rest()
 
     pieces = written(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(cut, PIECES), "pieces")
     here = written(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")

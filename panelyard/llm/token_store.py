@@ -134,6 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
                     ids, parts, held = [], [], 0
         if ids:
             yield segment()
+        encoder.rest()
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+from itertools import islice
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ PROBE = "Ab cd. x's\t\n 12 É ét\x0b...a, (b)!?\x0c don't - ß,ü. I'LL"
 
 LAST_LATIN = "\u024f"
 
+#: Pieces that a worker remembers between tasks.
+KEPT = 100_000
+
 
 class TextEncoder:
     """``encoder(text)`` gives the ids of a text as little-endian unsigned 32-bit integers."""
@@ -42,6 +46,12 @@ class TextEncoder:
             return b"".join(map(self.pieces.__getitem__, data.split()))
         return self.whole(text)
 
+    def rest(self) -> None:
+        """Forgets all but the first pieces met, which are mostly the frequent ones. Call it when a task ends."""
+        first = dict(islice(self.pieces.items(), KEPT))
+        self.pieces.clear()
+        self.pieces.update(first)
+
 
 class _Pieces(dict):
     """Ids of space-separated pieces, filled on first use and emptied when full.
