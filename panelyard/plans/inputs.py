@@ -13,14 +13,18 @@ from panelyard.sources.tables import read_optional, read_table
 
 
 class Warehouse:
-    """Lazy accessors for the tables in ``base_dir`` (``<name>.parquet`` each)."""
+    """Lazy accessors for the tables in ``base_dir`` (``<name>.parquet`` each).
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``tables`` take the place of stored ones; with all that a job needs there is no folder to read.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str = "", tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.base_dir, name)
 
     def optional(self, name: str) -> DataFrame | None:
         return read_optional(self.spark, self.base_dir, name)

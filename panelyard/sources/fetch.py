@@ -14,7 +14,8 @@ reads it, so a recomputed task never fetches twice. Rounds:
 
 1. every WHO indicator, World Bank page 1, SDMX rank-0 candidates and the
    body-weight and tax-rate cubes;
-2. World Bank pages 2..n, where n is the page count page 1 declares;
+2. one round per further World Bank page, only for series whose page before it
+   had records and declared more pages;
 3. one round per further SDMX fallback rank, only for health-account
    indicators that no earlier candidate resolved.
 """
@@ -49,7 +50,11 @@ TIMEOUTS = {"who": 60.0, "sdmx": 30.0, "worldbank": None}
 
 @dataclass(frozen=True)
 class Endpoints:
-    """URL templates of the services; placeholders are filled per request."""
+    """URL templates of the services; placeholders are filled per request.
+
+    Each request needs an address of its own. ``{indicator}`` can tell apart
+    series that a service would answer alike.
+    """
 
     who: str = "https://ghoapi.azureedge.net/api/{code}"
     worldbank: str = ("https://api.worldbank.org/v2/country/{countries}/indicator/{code}"
@@ -73,7 +78,7 @@ FIRST_YEAR = 1960
 def _fill(template: str, values: dict) -> F.Column:
     out = F.lit(template)
     for k, v in values.items():
-        out = F.replace(out, F.lit("{" + k + "}"), v if isinstance(v, F.Column) else F.lit(str(v)))
+        out = F.replace(out, F.lit("{" + k + "}"), F.coalesce(v, F.lit("")) if isinstance(v, F.Column) else F.lit(str(v)))
     return out
 
 
@@ -93,18 +98,20 @@ def first_requests(catalog: DataFrame, countries: DataFrame, ep: Endpoints = End
     first_year = F.coalesce(F.col("first_year").cast("string"), F.lit(str(FIRST_YEAR)))
     who = catalog.where(F.col("source") == "who").select(
         "source", "dataset", "indicator", F.lit(0).alias("candidate_rank"), F.lit(1).alias("page"),
-        _fill(ep.who, {"code": F.col("source_code")}).alias("request_url"), _timeout("who").alias("timeout_s"))
+        _fill(ep.who, {"code": F.col("source_code"), "indicator": F.col("indicator")}).alias("request_url"), _timeout("who").alias("timeout_s"))
     wb = catalog.where(F.col("source") == "worldbank").select(
         "source", "dataset", "indicator", F.lit(0).alias("candidate_rank"), F.lit(1).alias("page"),
         _fill(ep.worldbank, {"countries": codes, "code": F.col("source_code"), "first_year": first_year,
-                             "last_year": ep.last_year, "per_page": ep.per_page, "page": 1}).alias("request_url"),
+                             "last_year": ep.last_year, "per_page": ep.per_page, "page": 1,
+                             "indicator": F.col("indicator")}).alias("request_url"),
         _timeout("worldbank").alias("timeout_s"))
+    categories = F.when(F.size("categories") > 0, F.col("categories")).otherwise(F.array(F.lit("_T")))
     sha = catalog.where(F.col("dataset") == "sha").select(
-        "source", "dataset", "indicator", F.posexplode(F.coalesce("categories", F.array(F.lit("_T")))).alias("candidate_rank", "category"),
+        "source", "dataset", "indicator", F.posexplode(categories).alias("candidate_rank", "category"),
         "unit", "first_year")
     sha = sha.select(
         "source", "dataset", "indicator", F.col("candidate_rank").cast("int"), F.lit(1).alias("page"),
-        _fill(ep.sha, {"unit": F.col("unit"), "category": F.col("category"),
+        _fill(ep.sha, {"unit": F.col("unit"), "category": F.col("category"), "indicator": F.col("indicator"),
                        "first_year": F.coalesce(F.col("first_year").cast("string"), F.lit(str(FIRST_YEAR)))}).alias("request_url"),
         _timeout("sdmx").alias("timeout_s"))
     labelled = catalog.where(F.col("dataset").isin("body_weight", "ptr")).select(
@@ -180,14 +187,15 @@ def declared_pages(doc: F.Column) -> F.Column:
     return F.try_variant_get(doc, "$[0].pages", "int")
 
 
-def _later_pages(first: DataFrame, catalog: DataFrame, countries: DataFrame, ep: Endpoints) -> DataFrame:
-    answers = with_documents(first.where((F.col("source") == "worldbank") & (F.col("status") == 200)))
-    declared = answers.select("indicator", "request_url", declared_pages(F.col("doc")).alias("pages")).where(F.col("pages") > 1)
-    pages = declared.select("indicator", "request_url", F.explode(F.sequence(F.lit(2), F.col("pages"))).alias("page"))
-    url = F.regexp_replace(F.col("request_url"), r"([?&]page=)1(&|$)", F.concat(F.lit("$1"), F.col("page").cast("string"), F.lit("$2")))
-    return pages.select(F.lit("worldbank").alias("source"), F.lit("wdi").alias("dataset"), "indicator",
-                        F.lit(0).alias("candidate_rank"), "page", url.alias("request_url"),
-                        _timeout("worldbank").alias("timeout_s"))
+def _next_pages(pages: DataFrame) -> DataFrame:
+    """Requests for the page after each World Bank page that has records and declares more pages."""
+    answers = with_documents(pages.where((F.col("source") == "worldbank") & (F.col("status") == 200)))
+    records = F.try_variant_get("doc", "$[1]", "array<variant>")
+    more = answers.where((F.size(records) > 0) & (declared_pages(F.col("doc")) > F.col("page")))
+    page = F.col("page") + 1
+    url = F.regexp_replace(F.col("request_url"), r"([?&]page=)[0-9]+(&|$)", F.concat(F.lit("$1"), page.cast("string"), F.lit("$2")))
+    return more.select("source", "dataset", "indicator", "candidate_rank", page.alias("page"), url.alias("request_url"),
+                       _timeout("worldbank").alias("timeout_s"))
 
 
 def fetch_catalog(spark: SparkSession, catalog: DataFrame, countries: DataFrame, transport: Transport,
@@ -196,9 +204,10 @@ def fetch_catalog(spark: SparkSession, catalog: DataFrame, countries: DataFrame,
     first, sha_candidates = first_requests(catalog, countries, ep)
     written = [store.write("payloads_round_1", _responses(first, transport, run_id), tag=str(run_id))]
     accounts = [parsed_responses(written[0].where("dataset = 'sha'"))]
-    more = _later_pages(written[0], catalog, countries, ep)
-    if len(more.limit(1).collect()):
-        written.append(store.write("payloads_round_2", _responses(more, transport, run_id), tag=str(run_id)))
+    latest = written[0]
+    while len((more := _next_pages(latest)).limit(1).collect()):
+        latest = store.write("payloads_page", _responses(more, transport, run_id), tag=str(run_id))
+        written.append(latest)
     ranks = [r["candidate_rank"] for r in sha_candidates.select("candidate_rank").distinct()
              .where(F.col("candidate_rank") > 0).orderBy("candidate_rank").collect()]
     for rank in ranks:
