@@ -7,6 +7,10 @@ refreshes it. Readers of the table therefore see exactly this run's
 partitions -- countries or years absent from the run are gone -- while older
 versions stay on disk until their owner removes them.
 
+An update (``update_parquet``) leaves most of an export as it is: only the
+partitions that differ are written, to a new folder, and the catalog table then
+takes these partitions from there. Until then readers see the old ones.
+
 JDBC export: the reporting table is overwritten with key columns first, in
 insert batches.
 """
@@ -114,6 +118,53 @@ def publish_parquet(spark: SparkSession, wide: DataFrame, export_root: str, data
     return published, profile(published)
 
 
+def changed_partitions(published: DataFrame, wide: DataFrame) -> DataFrame:
+    """``iso3``, ``year``, ``change`` and ``measures`` of rows of ``wide`` that are new or differ from the published ones.
+
+    ``measures`` counts the values that differ beyond rounding, or, of an added
+    row, the values that it has.
+    """
+    measures = [c for c in wide.columns if c not in KEY_FIRST]
+    old = published.select(F.col("iso3").alias("_iso3"), F.col("year").alias("_year"), F.col("country_name").alias("_name"),
+                           *(F.col(m).alias(f"_{i}") for i, m in enumerate(measures)))
+
+    def same(a, b):
+        near = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce((F.abs(a) < float("inf")) & (F.abs(b) < float("inf")) & near, F.lit(False))
+
+    added = F.col("_iso3").isNull()
+    number = sum((F.when(added, F.col(m).isNotNull()).otherwise(~same(F.col(m), F.col(f"_{i}"))).cast("int")
+                  for i, m in enumerate(measures)), F.lit(0))
+    found = wide.join(old, (F.col("iso3") == F.col("_iso3")) & (F.col("year") == F.col("_year")), "left").select(
+        "iso3", "year", F.when(added, "added").otherwise("replaced").alias("change"), number.alias("measures"),
+        (added | ~F.col("country_name").eqNullSafe(F.col("_name"))).alias("_other"))
+    return found.where("_other or measures > 0").drop("_other")
+
+
+def update_parquet(spark: SparkSession, wide: DataFrame, export_root: str, database: str = "reporting",
+                   table: str = "country_year_wide_ext") -> DataFrame:
+    """Bring a published table up to ``wide``, writing only new or changed countries and years; returns these.
+
+    Countries and years that ``wide`` lacks leave the table. Files are never removed.
+    """
+    name, schema = f"{database}.{table}", wide.schema
+    with listing_parallelism(spark, 4 * spark.sparkContext.defaultParallelism):
+        published = read_published(spark, name, schema)
+        changes = changed_partitions(published, wide).checkpoint()
+        gone = published.join(wide, list(PARTITION_COLUMNS), "left_anti").select(*PARTITION_COLUMNS).collect()
+        rows = changes.collect()  # one per partition, as the catalog holds them
+        if rows:
+            location = export_parquet(wide.join(changes.select(*PARTITION_COLUMNS), list(PARTITION_COLUMNS), "left_semi"), export_root)
+            for r in rows:
+                part = f"PARTITION (iso3 = '{r.iso3}', year = {r.year})"
+                path = f"LOCATION '{location}/iso3={r.iso3}/year={r.year}'"
+                spark.sql(f"ALTER TABLE {name} ADD {part} {path}" if r.change == "added" else f"ALTER TABLE {name} {part} SET {path}")
+        for r in gone:
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (iso3 = '{r.iso3}', year = {r.year})")
+        spark.catalog.refreshTable(name)
+    return changes
+
+
 def publish_jdbc(wide: DataFrame, url: str, table: str = "country_year_wide", driver: str | None = None) -> None:
     """Overwrite the reporting table with the wide mart, key columns first."""
     jdbc.write_table(wide, url, table, driver=driver, first=KEY_FIRST)

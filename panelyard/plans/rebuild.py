@@ -21,10 +21,11 @@ from panelyard.operators.upsert import latest_batch_mean
 from panelyard.plans import ingest
 from panelyard.plans.audit import RunLog
 from panelyard.plans.inputs import Warehouse
+from panelyard.plans.marts import BUILD_WIDE_MART_SQL
 from panelyard.plans.refresh import EXTRACT_COLUMNS, SOURCES, Refresh
 from panelyard.plans.sql_text import number as _num, real as _real, strip as _strip, upper as _upper, year as _year
 from panelyard.plans.store import SnapshotStore
-from panelyard.schemas import LONG_MART, STAGING
+from panelyard.schemas import LONG_MART, STAGED_OBS, STAGING
 from panelyard.session import fresh_dir, utc_now
 from panelyard.sources import sdmx, who, worldbank
 
@@ -77,17 +78,6 @@ class Rebuild(Refresh):
         ordered = rows.join(bounded_broadcast(runs), F.col("run_id").eqNullSafe(F.col("_run")))
         return self._write(f"transform_{source}", latest_batch_mean(ordered, order=["run_started_at", "run_id"]))
 
-    def _stored_staging(self, source: str) -> DataFrame:
-        current = self.store.read(f"staging_{source}", STAGING)
-        return current if current is not None else self.spark.createDataFrame([], STAGING)
-
-    def _other_staging(self) -> None:
-        return None
-
-    def _stored_long(self) -> DataFrame:
-        current = self.store.read("long_mart")
-        return current if current is not None else self.spark.createDataFrame([], LONG_MART)
-
 
 STAGING_STEPS = tuple(f"{kind}_{s}" for s in SOURCES for kind in ("extract", "transform", "load"))
 
@@ -95,10 +85,16 @@ STAGING_STEPS = tuple(f"{kind}_{s}" for s in SOURCES for kind in ("extract", "tr
 def _rebuilt(spark: SparkSession, base_dir: str, *more: str) -> SnapshotStore:
     root = fresh_dir(spark, "rebuild")
     store = SnapshotStore(spark, root)
-    Rebuild(spark, Warehouse(spark, base_dir), store, RunLog(spark, root)).run_only(STAGING_STEPS + more)
+    lost = {"staged_obs": spark.createDataFrame([], STAGED_OBS), "mart_rows": spark.createDataFrame([], LONG_MART)}
+    Rebuild(spark, Warehouse(spark, base_dir, lost), store, RunLog(spark, root)).run_only(STAGING_STEPS + more)
     return store
 
 
+def rebuilt_long_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The long mart rebuilt from the landed extracts alone."""
+    return _rebuilt(spark, base_dir, "integration_long").read("long_mart")
+
+
 def mart_rebuild_from_landed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide mart rebuilt from the landed extracts alone, as after losing the stored tables."""
     store = _rebuilt(spark, base_dir, "integration_dim_country", "integration_long", "integration_wide_sql")
@@ -230,10 +226,14 @@ FROM s a JOIN s b ON a.country = b.country AND a.year = b.year AND a.indicator =
 WHERE isfinite(a.value) AND isfinite(b.value) GROUP BY ALL
 """
 
+REBUILT_LONG_SQL = f"""SELECT country, year, indicator, first(value ORDER BY place) AS value
+  FROM (SELECT *, CASE source WHEN 'sdmx' THEN 1 WHEN 'worldbank' THEN 2 ELSE 3 END AS place FROM ({REBUILT_STAGING_SQL}) s) r
+  GROUP BY country, year, indicator"""
+
+MART_REBUILD_SQL = f"WITH mart_rows AS ({REBUILT_LONG_SQL}) {BUILD_WIDE_MART_SQL}"
+
 NATIONAL_PHARMA_SPEND_SQL = f"""
-WITH s AS ({REBUILT_STAGING_SQL}),
-best AS (SELECT country, year, indicator, first(value ORDER BY source) AS value
-         FROM (SELECT * REPLACE (CASE source WHEN 'sdmx' THEN 1 WHEN 'worldbank' THEN 2 ELSE 3 END AS source) FROM s) r GROUP BY ALL),
+WITH best AS ({REBUILT_LONG_SQL}),
 spend AS (SELECT l.iso3, p.country AS country_name, p.year, p.value * q.value AS spend_usd_ppp
           FROM best p JOIN best q ON p.country = q.country AND p.year = q.year JOIN country_list l ON {_upper('l.country_name')} = p.country
           WHERE p.indicator = 'population_count' AND q.indicator = 'pharma_spend_per_person_usd_ppp'

@@ -270,6 +270,15 @@ def full_refresh(spark: SparkSession, base_dir: str, publish_outputs: bool = Tru
     return run.run()
 
 
+def publish_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the stored long mart, refresh, and bring the export up to date; returns the countries and years rewritten."""
+    wh, root = Warehouse(spark, base_dir), fresh_dir(spark, "publish-update")
+    before = marts.wide_mart(wh.table("mart_rows"), marts.dimension_rows(wh.countries), wide_measures(wh.catalog))
+    publish.publish_parquet(spark, before, f"{root}/export", read_back=False)
+    wide = full_refresh(spark, base_dir, publish_outputs=False)
+    return publish.update_parquet(spark, wide, f"{root}/export")
+
+
 def resume(spark: SparkSession, base_dir: str, store: SnapshotStore, run_log: RunLog,
            options: RefreshOptions | None = None) -> DataFrame:
     """Resume the run of ``run_log`` from its first step without an OK end."""
