@@ -18,9 +18,8 @@ insert batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +27,7 @@ from panelyard.catalogs import wide_measures
 from panelyard.plans.inputs import Warehouse
 from panelyard.plans.marts import dimension_rows, wide_mart
 from panelyard.schemas import wide_schema
-from panelyard.session import fresh_dir, new_run_id
+from panelyard.session import fresh_dir, listing_parallelism, new_run_id
 from panelyard.sources import jdbc
 
 PARTITION_COLUMNS = ("iso3", "year")
@@ -82,23 +81,6 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def listing_parallelism(spark: SparkSession, tasks: int):
-    """Cap the tasks that list partition folders (one per folder by default) while inside."""
-    before = spark.conf.get(LISTING_PARALLELISM, None)
-    spark.conf.set(LISTING_PARALLELISM, str(tasks))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(LISTING_PARALLELISM)
-        else:
-            spark.conf.set(LISTING_PARALLELISM, before)
-
-
 def publish_parquet(spark: SparkSession, wide: DataFrame, export_root: str, database: str = "reporting",
                     table: str = "country_year_wide_ext", read_back: bool = True) -> tuple[DataFrame | None, DataFrame | None]:
     """Export, register and (unless ``read_back`` is off) read back; returns the published rows and their profile.
@@ -155,10 +137,15 @@ def update_parquet(spark: SparkSession, wide: DataFrame, export_root: str, datab
         rows = changes.collect()  # one per partition, as the catalog holds them
         if rows:
             location = export_parquet(wide.join(changes.select(*PARTITION_COLUMNS), list(PARTITION_COLUMNS), "left_semi"), export_root)
+            def placed(r: Row, word: str = "") -> str:
+                return f"PARTITION (iso3 = '{r.iso3}', year = {r.year}) {word}LOCATION '{location}/iso3={r.iso3}/year={r.year}'"
+
+            added = [placed(r) for r in rows if r.change == "added"]
+            for lo in range(0, len(added), 500):
+                spark.sql(f"ALTER TABLE {name} ADD {' '.join(added[lo:lo + 500])}")
             for r in rows:
-                part = f"PARTITION (iso3 = '{r.iso3}', year = {r.year})"
-                path = f"LOCATION '{location}/iso3={r.iso3}/year={r.year}'"
-                spark.sql(f"ALTER TABLE {name} ADD {part} {path}" if r.change == "added" else f"ALTER TABLE {name} {part} SET {path}")
+                if r.change == "replaced":
+                    spark.sql(f"ALTER TABLE {name} {placed(r, 'SET ')}")
         for r in gone:
             spark.sql(f"ALTER TABLE {name} DROP PARTITION (iso3 = '{r.iso3}', year = {r.year})")
         spark.catalog.refreshTable(name)

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from panelyard.operators.constraints import ConstraintViolation, breaks_constraints
 from panelyard.operators.upsert import keyed_upsert
-from panelyard.session import new_run_id
+from panelyard.session import listing_parallelism, new_run_id
 
 PART = "_part"
 
@@ -156,7 +156,10 @@ class SnapshotStore:
     def _read_parts(self, name: str, listed: dict, parts: Iterable[str], schema: T.StructType | None = None) -> DataFrame:
         schema = schema or T.StructType.fromJson(listed["schema"])
         paths = [f"{self.table_dir(name)}/{listed['parts'][p]}" for p in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        with listing_parallelism(self.spark, self.spark.sparkContext.defaultParallelism):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     def _written(self, path: str) -> list[str]:
         p, fs = self._fs(path)

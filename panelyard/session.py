@@ -8,6 +8,7 @@ shared by every executor, so it survives the loss of any one of them.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,23 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def listing_parallelism(spark: SparkSession, tasks: int):
+    """Cap the tasks that list partition folders (one per folder by default) while inside."""
+    before = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(tasks))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, before)
+
+
 def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
                      target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``executors`` x ``executor_cores`` slots.
