@@ -135,7 +135,8 @@ def source_differences(vocabulary: DataFrame, totals: dict[str, dict[str, tuple[
 
     alike = written(vocabulary.groupBy("lang", "counts").agg(F.count("*").alias("repeats")), "equal-counts")
     n = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (alike.repartitionByRange(n, "lang", "counts").sortWithinPartitions("lang", "counts")
+    # Ranges are told apart by the first counts alone, which keeps the sampled bounds short.
+    return (alike.repartitionByRange(n, F.col("lang"), F.slice("counts", 1, 2)).sortWithinPartitions("lang", "counts")
             .mapInArrow(compare, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
