@@ -46,10 +46,6 @@ def upsert_dimension(stored: DataFrame | None, countries: DataFrame) -> DataFram
     return keyed_upsert(stored, dimension_rows(countries), ["iso3"])
 
 
-def write_dimension(store: SnapshotStore, merged: DataFrame) -> DataFrame:
-    return store.write("dim_country", merged, key=["iso3"], lengths={"iso3": 3})
-
-
 def build_country_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The country dimension built from the country list, as an audited step writing a snapshot."""
     from panelyard.plans import refresh
@@ -119,12 +115,6 @@ def wide_mart_pivot(long: DataFrame, dimension: DataFrame, measures: Sequence[st
     return wide_by_pivot(join_dimension(long, dimension), measures).orderBy("iso3", "year")
 
 
-def write_wide_mart(store: SnapshotStore, wide: DataFrame) -> DataFrame:
-    """Replace the wide table whole (a new snapshot), checked for one row per iso3 and year."""
-    snap = store.write("wide_mart", wide, key=["iso3", "year"])
-    return snap.orderBy("iso3", "year")
-
-
 def _wide_inputs(spark: SparkSession, base_dir: str):
     wh = Warehouse(spark, base_dir)
     return wh.table("mart_rows"), dimension_rows(wh.countries), wide_measures(wh.catalog)

@@ -28,7 +28,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelyard.catalogs import KEY, YEAR_MIN, wide_measures
+from panelyard.catalogs import YEAR_MIN, wide_measures
 from panelyard.operators.union import stack_by_name
 from panelyard.plans import audit, ingest, marts, publish
 from panelyard.plans.audit import RunLog
