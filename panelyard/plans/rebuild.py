@@ -137,12 +137,16 @@ def source_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
     return convergence(staged[0].union(staged[1]).union(staged[2]))
 
 
+def same_value(a: Column, b: Column) -> Column:
+    """Whether two values are equal, both null, or apart by rounding only."""
+    return a.eqNullSafe(b) | F.coalesce(_finite(F.abs(a - b)) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+
+
 def mart_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Keys of ``refreshed`` that ``stored`` lacks, or whose value (beyond rounding) or source differs."""
     old = stored.select(*KEY, F.col("value").alias("old_value"), F.col("source").alias("old_source"), F.lit(True).alias("_had"))
     new = refreshed.select(*KEY, F.col("value").alias("new_value"), F.col("source").alias("new_source"))
-    a, b = F.col("old_value"), F.col("new_value")
-    same = a.eqNullSafe(b) | F.coalesce(_finite(F.abs(a - b)) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    same = same_value(F.col("old_value"), F.col("new_value"))
     change = (F.when(F.col("_had").isNull(), "inserted").when(~same, "revised")
               .when(~F.col("old_source").eqNullSafe(F.col("new_source")), "source_changed"))
     return new.join(old, list(KEY), "left").withColumn("change", change).where("change is not null").select(

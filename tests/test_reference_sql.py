@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck_rows, same_rows
-from panelyard.plans import analysis, cleaning, lookups, marts, rebuild, reports, staging
+from panelyard.plans import analysis, cleaning, lookups, marts, provenance, rebuild, reports, staging
 
 CASES = {
     "run_log_latest": (reports.run_log_latest, reports.RUN_LOG_LATEST_SQL),
@@ -39,6 +39,8 @@ CASES = {
     "wide_profile": (reports.wide_profile, reports.WIDE_PROFILE_SQL),
     "source_convergence": (rebuild.source_convergence, rebuild.SOURCE_CONVERGENCE_SQL),
     "mart_rebuild_from_landed": (rebuild.mart_rebuild_from_landed, rebuild.MART_REBUILD_SQL),
+    "mart_history": (provenance.mart_history, provenance.MART_HISTORY_SQL),
+    "landed_row_fates": (provenance.landed_row_fates, provenance.LANDED_ROW_FATES_SQL),
     "complete_panel": (analysis.complete_panel, analysis.COMPLETE_PANEL_SQL),
     "pharma_budget_forecast": (analysis.pharma_budget_forecast, analysis.PHARMA_BUDGET_FORECAST_SQL),
     "series_correlations": (analysis.series_correlations, analysis.SERIES_CORRELATIONS_SQL),
