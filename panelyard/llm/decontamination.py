@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from panelyard.llm.common import read, written
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Benchmark tables of up to this many windows are broadcast (some 100 MB); larger ones are joined by shuffling.
-BROADCAST_WINDOWS = 1_000_000
+#: Benchmark windows are broadcast while they and their item ids take up to this many bytes; beyond, they are joined by shuffling.
+BROADCAST_BYTES = 100_000_000
+#: Words of a document that are compared at a time, so that a row of windows stays small however long the text is.
+STRETCH = 4096
 
 
 def words(text: Column) -> Column:
@@ -37,13 +39,22 @@ def _runs(ws: Column, length: int, step: int) -> Column:
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(ws, i, length)))
 
 
-def _windows(ws: Column, length: int) -> Column:
-    """Every window of ``length`` words with its position, the words joined by spaces (which no word holds)."""
+def _windows(ws: Column, length: int, before: Column | int = 0) -> Column:
+    """Every window of ``length`` words with its position, the words joined by spaces (which no word holds).
+
+    ``before`` is the number of words in front of ``ws``.
+    """
     starts = F.when(F.size(ws) >= length, F.sequence(F.lit(1), F.size(ws) - length + 1))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"),
+    return F.transform(starts, lambda i: F.struct((i + before).alias("at"), F.lit(length).alias("length"),
                                                   F.concat_ws(" ", F.slice(ws, i, length)).alias("window")))
 
 
+def _stretches(ws: Column, overlap: int) -> Column:
+    """``ws`` in stretches of ``STRETCH`` words, each with the next ``overlap`` words and the number of words before it."""
+    return F.transform(F.sequence(F.lit(0), F.size(ws), F.lit(STRETCH)), lambda n: F.struct(
+        n.alias("before"), F.slice(ws, n + 1, STRETCH + overlap).alias("ws")))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_col: str = "doc_id",
                    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``spans`` and ``items``.
@@ -64,7 +75,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
     wanted = written(items.select("item", F.inline(of_item(words(plain_case(F.col("text"))))))
                      .groupBy("length", "window").agg(F.collect_set("item").alias("items")), "benchmark-windows")
     lengths = sorted(r[0] for r in wanted.select("length").distinct().collect())  # at most ``window`` values
-    hint = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else lambda df: df
+    taken = wanted.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", ",")) + 16 * (F.size("items") + 4))).first()[0]
+    hint = F.broadcast if (taken or 0) <= BROADCAST_BYTES else lambda df: df
 
     halves = {n: (n + 1) // 2 for n in lengths}
     folded = words(plain_case(F.col("text")))  # as the windows: the lower case of a Greek sigma depends on what follows
@@ -78,8 +90,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
     likely = (screened.select("doc_id", F.explode(F.flatten("runs")).alias("run")).join(hint(runs), "run", "left_semi")
               .select("doc_id").distinct())
 
-    exact = docs.join(likely, "doc_id", "left_semi").select("doc_id", words(plain_case(F.col("text"))).alias("ws"))
-    every = F.flatten(F.array_compact(F.array(*(_windows(F.col("ws"), n) for n in lengths)))) if lengths else None
+    exact = docs.join(likely, "doc_id", "left_semi").select("doc_id", words(plain_case(F.col("text"))).alias("ws")).select(
+        "doc_id", F.inline(_stretches(F.col("ws"), window - 1)))
+    every = F.flatten(F.array_compact(F.array(*(_windows(F.col("ws"), n, F.col("before")) for n in lengths)))) if lengths else None
     if every is None:
         return screened.select("doc_id", "n_words", F.array().cast("array<struct<at:int,length:int>>").alias("spans"),
                                F.array().cast("array<string>").alias("items"))

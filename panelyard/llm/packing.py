@@ -4,7 +4,8 @@ Only lengths matter for packing, and there are at most ``limit`` of them. So the
 plan is made on the histogram of piece lengths, whose size does not depend on
 the corpus: patterns of a few lengths that fill a sequence are enumerated,
 non-negative least squares fits how often each should repeat, the counts are
-rounded down, and what is left is packed best-fit, still by length and count.
+rounded so that their sums hold, and what is left is packed best-fit, still by
+length and count.
 The plan then tells each piece its place from its length and its rank among
 the pieces of that length.
 """
@@ -78,6 +79,19 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 400) -> n
     return x
 
 
+def whole_repeats(patterns: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Repeats as whole numbers, whose running sums over the sorted patterns stay those of ``repeats``.
+
+    Least squares spreads a length over many patterns, each repeated less than
+    once. Rounded on their own they would all vanish; patterns with the same
+    longest lengths are neighbours here and share their fractions.
+    """
+    order = np.lexsort(patterns.T[::-1])[::-1]
+    whole = np.zeros(len(repeats), np.int64)
+    whole[order] = np.diff(np.floor(np.cumsum(repeats[order]) + 1e-9), prepend=0)
+    return whole
+
+
 def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Sequences to build, as ``(lengths, repeats)``; together they use every counted piece once."""
     limit = len(counts) - 1
@@ -86,7 +100,7 @@ def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     plan = [((limit,), int(left[limit]))] if left[limit] else []
     left[limit] = 0
     patterns = length_patterns(left)
-    repeats = np.floor(fit_repeats(patterns, left)).astype(np.int64)
+    repeats = whole_repeats(patterns, fit_repeats(patterns, left))
     for i in np.argsort(-repeats, kind="stable"):
         lengths, need = np.unique(patterns[i][patterns[i] > 0], return_counts=True)
         n = int(min(repeats[i], (left[lengths] // need).min())) if len(lengths) else 0

@@ -109,7 +109,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[np.ndar
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Dictionaries from half of the texts; weights and dictionary size from the other half.
 
-    With no text of one class, every text scores below 0.5.
+    Labels of one class alone teach nothing: every text then scores below 0.5.
     """
     halves = [[], []]
     for t, y in zip(texts, toxic):
@@ -126,7 +126,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         if best is None or loss < best[0]:
             best = (loss, model)
     model = best[1]
-    if not y.any():
+    if len(set(toxic)) < 2 or not y.any():
         model.weights = np.array([0, 0, 0, -3.0])
     return model
 

@@ -81,6 +81,24 @@ def test_packing_places_every_piece_once(docs, empty):
     assert packing.pack_documents(empty, tokens.tokenizer_path(), end_id=0).count() == 0
 
 
+@pytest.mark.parametrize("pieces", [3_000, 50_000])
+def test_patterns_place_a_large_share_of_the_pieces(pieces):
+    lengths = np.clip(np.random.default_rng(1).normal(700, 250, pieces).astype(int), 1, 2047)
+    counts = np.bincount(lengths, minlength=2049)
+    patterns = packing.length_patterns(counts)
+    fitted = packing.fit_repeats(patterns, counts)
+    whole = packing.whole_repeats(patterns, fitted)
+    assert abs(whole.sum() - fitted.sum()) <= 1 and (np.abs(whole - fitted) < 1.001).all()
+    rest = []
+    best_fit, packing.best_fit = packing.best_fit, lambda left: rest.append(left.sum()) or best_fit(left)
+    try:
+        plan = packing.packing_plan(counts)
+    finally:
+        packing.best_fit = best_fit
+    assert rest[0] < pieces / 2
+    assert sum(n for _, n in plan) <= 1.01 * np.ceil(lengths.sum() / 2048) + 1
+
+
 def test_packing_plan_is_close_to_the_bound():
     rng = np.random.default_rng(0)
     counts = np.bincount(np.minimum(rng.gamma(2, 300, 50_000).astype(int) + 1, 2048), minlength=2049)
@@ -224,6 +242,26 @@ def test_near_vectors(spark):
     assert embeddings.near_vectors(df.limit(0)).count() == 0
 
 
+def test_benchmark_passages_in_long_texts(spark):
+    """Passages are found wherever they lie to the borders of the compared stretches."""
+    n, passage = decontamination.STRETCH, [f"p{i}" for i in range(13)]
+    places = [0, n - 14, 2 * n - 13, 3 * n - 6, 4 * n - 1, 5 * n]
+    words = [f"w{i}" for i in range(5 * n + 13)]
+    for at in places:
+        words[at:at + 13] = passage
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:n]))], "doc_id long, text string")
+    bench = spark.createDataFrame([("a", " ".join(passage)), ("b", "p3 P4")], "item_id string, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_hits(df, bench).collect()}
+    assert [tuple(s) for s in got[1].spans] == sorted([(p + 1, 13) for p in places] + [(p + 4, 2) for p in places])
+    assert got[1].items == ["a", "b"] and got[1].n_words == len(words) and len(got[2].spans) == 4
+
+
+def test_labels_of_one_class_find_nothing_toxic():
+    for label in (0, 1):
+        model = toxicity.fit([text or "" for _, text, *_ in ROWS], [label] * len(ROWS))
+        assert max(model.score(text) for _, text, *_ in ROWS) < 0.5
+
+
 def test_benchmark_passages_in_greek_capitals(spark):
     text = " ".join(f"ΟΔΟΣ.{c}Β" for c in "ΑΓΔΕΖΗΘ")
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
