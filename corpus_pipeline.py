@@ -29,7 +29,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cuts passages that occur earlier out of the texts; every document stays, if only with an empty text."""
-    cut = suffixes.remove_repeats(docs).select("doc_id", suffixes.whole_characters("kept").alias("left_text"))
+    cut = suffixes.remove_repeats(docs).select("doc_id", suffixes.whole_characters(F.col("kept")).alias("left_text"))
     rest = docs.withColumn("text", F.col("text").isNull())  # nulls stay null
     joined = rest.join(cut, "doc_id").withColumn("text", F.when(~F.col("text"), F.col("left_text")))
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -173,6 +173,19 @@ def test_no_repeats_in_an_empty_table(empty):
     assert suffixes.remove_repeats(empty).count() == 0
 
 
+def test_characters_that_a_cut_split_are_left_out(spark, capsys):
+    """Spark decodes what a cut left, without a Python process of its own."""
+    rng = random.Random(6)
+    text = "aé\u07ff\u0800€\ud7ff\ue000\uffff\U00010000😀\U0010ffff\n\0".encode()
+    parts = [b"", text, *(text[i:] + text[:j] for i in range(len(text)) for j in range(len(text)))]
+    parts += [bytes(rng.choices(text + b"\xc0\xc1\xed\xa0\xf5\xff$\\", k=30)) for _ in range(2000)]
+    df = spark.createDataFrame([*enumerate(map(bytearray, parts)), (len(parts), None)], "i int, kept binary")
+    got = df.repartition(4).select("i", suffixes.whole_characters(F.col("kept")).alias("text"))
+    assert dict(got.collect()) == dict(enumerate([*(p.decode("utf-8", "ignore") for p in parts), None]))
+    got.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_runs_merge_in_order():
     rng = random.Random(3)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 8))) for _ in range(rng.randint(0, 30))) for _ in range(5)]
